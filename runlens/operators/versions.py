@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 DEFAULT_ORDER = ("modified_on", "fetched_on")
 
@@ -34,6 +35,17 @@ def latest_versions(df: DataFrame, key: str, order: Sequence[str] = DEFAULT_ORDE
     return latest.select(F.col(key), *[F.col(f"_latest.{c}").alias(c) for c in rest])
 
 
+def comparable(df: DataFrame) -> DataFrame:
+    """``df`` with map columns as sorted entry arrays, so rows can be compared and de-duplicated."""
+    return df.select(*[
+        F.array_sort(F.map_entries(F.col(f.name))).alias(f.name) if isinstance(f.dataType, MapType)
+        else F.col(f.name) for f in df.schema.fields])
+
+
 def version_counts(df: DataFrame, key: str) -> DataFrame:
-    """Number of distinct versions per key, exact repeats counted once."""
-    return df.distinct().groupBy(key).agg(F.count(F.lit(1)).cast("int").alias("n_versions"))
+    """Number of distinct versions per key, exact repeats counted once.
+
+    Both steps combine map-side: exact repeats collapse before the first
+    shuffle and counts before the second, so a hot key is never gathered whole.
+    """
+    return comparable(df).distinct().groupBy(key).agg(F.count(F.lit(1)).cast("int").alias("n_versions"))

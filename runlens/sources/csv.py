@@ -95,3 +95,9 @@ def scan_worksheets(spark: SparkSession, root: str, sheets: Sequence[str] | None
     for frame in frames[1:]:
         out = out.unionByName(frame, allowMissingColumns=True)
     return out
+
+
+def publish_csv(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as an exact CSV export at ``path`` and return the export read back."""
+    write_csv(df, path)
+    return read_csv(df.sparkSession, path, df.schema)
