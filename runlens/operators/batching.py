@@ -69,17 +69,15 @@ def batches(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                           F.transform("_items", lambda x: x["_item"]).alias("contacts"))
 
 
-def sequence_requests(requests: DataFrame, target_order: DataFrame, order_col: str = "target_rank") -> DataFrame:
-    """Number requests ``seq`` = 1, 2, ... by target rank, then batch.
+def sequence_requests(requests: DataFrame, order_col: str = "target_rank") -> DataFrame:
+    """Number requests ``seq`` = 1, 2, ... by ``order_col`` (the target's rank), then batch.
 
-    ``target_order`` maps the request's target key columns to ``order_col``.
     The running batch count per target comes from a table with one row per
-    target, so no global window over the requests is needed.
+    target (a recipe has a handful), so no global window over the requests
+    is needed.
     """
-    keys = [c for c in target_order.columns if c != order_col]
-    ranked = requests.join(F.broadcast(target_order), keys)
-    per_target = ranked.groupBy(order_col).agg(F.max("batch_no").alias("_batches"))
+    per_target = requests.groupBy(order_col).agg(F.max("batch_no").alias("_batches"))
     earlier = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_target.select(order_col, F.coalesce(F.sum("_batches").over(earlier), F.lit(0)).alias("_offset"))
-    return ranked.join(offsets, order_col).withColumn(
+    return requests.join(F.broadcast(offsets), order_col).withColumn(
         "seq", (F.col("_offset") + F.col("batch_no")).cast("int")).drop("_offset")

@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 
 
 def write_outbox(requests: DataFrame, path: str, payload: Column, kind: str) -> DataFrame:
-    """Write requests as outbox rows (typed columns, ``kind`` and JSON ``payload``) and read them back."""
-    rows = requests.withColumn("kind", F.lit(kind)).withColumn("payload", payload)
+    """Write requests as outbox rows (typed columns, ``kind`` and JSON ``payload``) and read them back.
+
+    ``kind`` fills the column of that name unless the requests carry their own.
+    """
+    if "kind" not in requests.columns:
+        requests = requests.withColumn("kind", F.lit(kind))
+    rows = requests.withColumn("payload", payload)
     rows.write.mode("overwrite").parquet(path)
     return requests.sparkSession.read.parquet(path)
 

@@ -60,7 +60,7 @@ def duck_rows(con, sql: str) -> tuple[list[str], Counter]:
     return cols, Counter(tuple(norm(x) for x in row) for row in cur.fetchall())
 
 
-def diff(df, con, sql: str, show: int = 5) -> str:
+def diff(df, con, sql: str, show: int = 3) -> str:
     """'' when the results match as multisets with the same column names, else a report."""
     cols, expected = duck_rows(con, sql)
     got = spark_rows(df)
@@ -71,5 +71,5 @@ def diff(df, con, sql: str, show: int = 5) -> str:
         missing = list((expected - got).elements())[:show]
         extra = list((got - expected).elements())[:show]
         problems.append(f"rows: spark={sum(got.values())} sql={sum(expected.values())}\n"
-                        f"  only in sql: {missing}\n  only in spark: {extra}")
+                        f"  only in sql: {str(missing)[:1500]}\n  only in spark: {str(extra)[:1500]}")
     return "\n".join(problems)
