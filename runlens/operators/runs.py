@@ -48,11 +48,11 @@ def header_struct() -> Column:
     return F.struct(
         F.col("flow.uuid").alias("flow_uuid"), F.col("flow.name").alias("flow_name"),
         F.col("contact.uuid").alias("contact_uuid"), F.col("contact.name").alias("contact_name"),
-        "responded", "created_on", "modified_on", "exited_on", "exit_type")
+        "responded", "created_on", "modified_on", "exited_on", "exit_type", "fetched_on")
 
 
 def run_headers(latest: DataFrame) -> DataFrame:
-    return latest.select("id", header_struct().alias("h")).select("id", "h.*")
+    return latest.select("id", header_struct().alias("h")).select("id", "h.*").drop("fetched_on")
 
 
 def visits(latest: DataFrame) -> DataFrame:
@@ -242,10 +242,13 @@ def sequence_steps(labelled: DataFrame) -> DataFrame:
 
 
 def run_steps(runs: DataFrame, defs: DataFrame, language: str = "spa",
-              keep_unknown_flows: bool = False, already_latest: bool = False) -> DataFrame:
+              keep_unknown_flows: bool = False, already_latest: bool = False,
+              keep_fetched_on: bool = False) -> DataFrame:
     """The run-steps export: one row per kept step, one header-only row per run without.
 
     ``runs`` holds landed run versions, or one row per id with ``already_latest``.
+    ``keep_fetched_on`` adds the version's fetch time, which incremental stores
+    use to decide which version of a run is newer.
     """
     latest = runs if already_latest else latest_runs(runs)
     seq = sequence_steps(labelled_steps(node_groups(latest), defs, language, keep_unknown_flows))
@@ -258,6 +261,7 @@ def run_steps(runs: DataFrame, defs: DataFrame, language: str = "spa",
         "type": F.col("type"), "text": F.col("text"), "mistakes": F.col("mistakes"),
         "order": F.col("order"), "step_time": F.col("step_time"), "run_time": F.col("run_time"),
     }
+    extra = [F.col("h.fetched_on").alias("fetched_on")] if keep_fetched_on else []
     return rows.select(
         "id", *[F.col(f"h.{c}").alias(c) for c in HEADER_COLUMNS[1:]],
-        *[F.when(kept, expr).alias(name) for name, expr in step.items()])
+        *[F.when(kept, expr).alias(name) for name, expr in step.items()], *extra)
