@@ -59,8 +59,8 @@ def flow_completion_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_activity(runs: DataFrame) -> DataFrame:
-    """Runs started per local day and flow, with completions, responses and distinct contacts."""
-    return runs.groupBy(local_day("created_on").alias("day"), "flow_uuid").agg(
+    """Runs per ``day`` and flow, with completions, responses and distinct contacts."""
+    return runs.groupBy("day", "flow_uuid").agg(
         F.count(F.lit(1)).alias("runs"),
         F.count_if(F.col("exit_type") == F.lit("completed")).alias("completed"),
         F.count_if("responded").alias("responded"),
@@ -68,7 +68,7 @@ def daily_activity(runs: DataFrame) -> DataFrame:
 
 
 def flow_daily_activity(spark: SparkSession, root: str) -> DataFrame:
-    return daily_activity(_runs(spark, root))
+    return daily_activity(_runs(spark, root).withColumn("day", local_day("created_on")))
 
 
 def step_time_quantiles(spark: SparkSession, root: str) -> DataFrame:

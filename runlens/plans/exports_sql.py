@@ -76,3 +76,31 @@ best AS (SELECT name, uuid FROM (
   SELECT name, uuid, row_number() OVER (PARTITION BY name ORDER BY created_on DESC, uuid) AS rn
   FROM flow_list) WHERE rn = 1)
 SELECT n.name, b.uuid FROM names n LEFT JOIN best b ON b.name = n.name"""
+
+EXPORT_FLOW_RUNS = """WITH sel AS (SELECT uuid FROM (
+  SELECT uuid, row_number() OVER (ORDER BY created_on DESC, uuid) AS rn FROM flow_list
+  WHERE name = 'incentivesCollect5') WHERE rn = 1)
+SELECT * FROM ({export}) WHERE flow_uuid IN (SELECT uuid FROM sel)"""
+
+
+def _export_flow_runs() -> str:
+    from runlens.plans.run_steps_sql import EXPORT_RUNS
+
+    return EXPORT_FLOW_RUNS.format(export=EXPORT_RUNS)
+
+
+EXPORT_FLOW_RUNS = _export_flow_runs()
+
+
+def _refresh_all() -> str:
+    from runlens.plans.run_steps_sql import EXPORT_RUNS
+
+    return f"""SELECT 'flows' AS table_name, count(*) AS rows FROM flow_list
+UNION ALL SELECT 'runs', count(*) FROM ({EXPORT_RUNS})
+UNION ALL SELECT 'messages', count(*) FROM ({EXPORT_MESSAGES})
+UNION ALL SELECT 'inbox_messages', count(*) FROM ({EXPORT_MESSAGES}) WHERE folder = 'inbox'
+UNION ALL SELECT 'failed_messages', count(*) FROM ({EXPORT_FAILED_MESSAGES})
+UNION ALL SELECT 'contacts', count(*) FROM ({EXPORT_CONTACTS})"""
+
+
+REFRESH_ALL = _refresh_all()

@@ -73,12 +73,13 @@ def scan_text_csv(spark: SparkSession, path: str, subset: Sequence[str] | None =
 
 
 def scan_worksheets(spark: SparkSession, root: str, sheets: Sequence[str] | None = None,
-                    encoding: str = "UTF-8") -> DataFrame:
+                    encoding: str = "UTF-8", sheet_col: str = "sheet") -> DataFrame:
     """Read worksheet exports laid out as ``<root>/sheet=<name>/`` into one text table.
 
     Each sheet is read on its own, because a multi-file CSV scan matches columns
     by position, then the sheets are stacked by column name; a column a sheet
-    lacks is null there. Blank cells are '' and nothing is stripped.
+    lacks is null there. Blank cells are '' and nothing is stripped. The
+    sheet's name is added as ``sheet_col``. ``sheets`` selects folders by name.
     """
     if sheets is None:
         listing = spark.read.format("binaryFile").load(root).select("path")
@@ -90,7 +91,8 @@ def scan_worksheets(spark: SparkSession, root: str, sheets: Sequence[str] | None
                .option("multiLine", "true").option("encoding", encoding)
                .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
                .csv(f"{root.rstrip('/')}/sheet={sheet}"))
-        frames.append(raw.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in raw.columns]))
+        frames.append(raw.select(F.lit(sheet).alias(sheet_col),
+                                 *[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in raw.columns]))
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame, allowMissingColumns=True)

@@ -8,7 +8,11 @@ download happened to contain. Timestamps are UTC instants.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, LongType, StringType,
+                               StructField, StructType, TimestampType)
+
+_SIMPLE = {"bigint": LongType(), "int": IntegerType(), "string": StringType(), "boolean": BooleanType(),
+           "timestamp": TimestampType(), "double": DoubleType(), "date": DateType()}
 
 _VISIT = "struct<node: string, time: timestamp>"
 _ANSWER = "struct<node: string, time: timestamp, value: string, category: string>"
@@ -79,10 +83,29 @@ def schema(name: str) -> StructType:
     return StructType.fromDDL(DDL[name])
 
 
+def simple_schema(ddl: str) -> StructType:
+    """Schema of a flat DDL string (scalar types only), built without a session."""
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name.strip("`"), _SIMPLE[type_name.lower()]))
+    return StructType(fields)
+
+
 def run_steps_schema() -> StructType:
-    return StructType.fromDDL(RUN_STEPS_DDL)
+    return simple_schema(RUN_STEPS_DDL)
 
 
 def columns(ddl_or_name: str) -> list[str]:
+    """Top-level column names of a table (or DDL string), without needing a session."""
     ddl = DDL.get(ddl_or_name, ddl_or_name)
-    return [f.name for f in StructType.fromDDL(ddl).fields]
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].strip().split()[0].strip("`"))
+            start = i + 1
+    return names
