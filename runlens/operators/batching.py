@@ -12,6 +12,9 @@ positions are computed in three distributed steps instead:
    earlier partitions;
 3. join those offsets back: position = offset + index within the partition.
 
+The tagged rows are checkpointed (reliably, to the session's checkpoint
+folder) between steps 1 and 2, which fixes partition ids for both reads.
+
 The result equals ``row_number()`` over the group, and every batch of at most
 ``size`` members is then built from at most ``size`` rows.
 """
@@ -37,8 +40,11 @@ def positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group_cols, *order_cols]
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Partition ids and row indexes are read twice below (counts and rows); a reliable
+    # checkpoint to the shared checkpoint folder fixes them once, so a recomputed shuffle
+    # (after a lost executor, say) cannot hand the two reads different partitions.
     tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_row", F.monotonically_increasing_id())
+        "_row", F.monotonically_increasing_id()).checkpoint(eager=True)
     chunks = tagged.groupBy(*group_cols, "_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

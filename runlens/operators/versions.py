@@ -17,7 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 DEFAULT_ORDER = ("modified_on", "fetched_on")
 
@@ -26,11 +26,38 @@ def version_order(order: Sequence[str] = DEFAULT_ORDER) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
+def tie_breakers(df: DataFrame, skip: Sequence[str]) -> list[Column]:
+    """Columns that order two versions with equal version columns, in schema order.
+
+    Scalars compare as they are, struct fields one by one, arrays and maps by
+    size; nulls are lowest. Two versions that still tie are exact repeats as
+    far as the exports can tell.
+    """
+    out: list[Column] = []
+    for field in df.schema.fields:
+        if field.name in skip:
+            continue
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, StructType):
+            out.extend(c.getField(sub.name) for sub in field.dataType.fields
+                       if not isinstance(sub.dataType, (StructType, ArrayType, MapType)))
+        elif isinstance(field.dataType, (ArrayType, MapType)):
+            out.append(F.size(c))
+        else:
+            out.append(c)
+    return out
+
+
 def latest_versions(df: DataFrame, key: str, order: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
-    """One row per ``key``: the version with the greatest ``order`` columns."""
+    """One row per ``key``: the version with the greatest ``order`` columns.
+
+    Versions that tie on ``order`` are ordered by :func:`tie_breakers`, so the
+    choice never depends on how rows are partitioned.
+    """
     rest = [c for c in df.columns if c != key]
+    ranking = F.struct(*[F.col(c) for c in order], *tie_breakers(df, [key, *order]))
     latest = df.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in rest]), version_order(order)).alias("_latest"))
+        F.max_by(F.struct(*[F.col(c) for c in rest]), ranking).alias("_latest"))
     # Keep the grouping column itself so its hash partitioning stays visible downstream.
     return latest.select(F.col(key), *[F.col(f"_latest.{c}").alias(c) for c in rest])
 

@@ -41,9 +41,21 @@ def current_messages(spark: SparkSession, root: str) -> DataFrame:
     return M.latest_messages(read_table(spark, root, "msg_records"))
 
 
+# Column order of the programme's contact fields in the contacts export; keys the
+# catalogue adds later follow in name order.
+FIELD_ORDER = (
+    "rp_name", "rp_duedate", "rp_apptdate", "rp_ispregnant", "rp_ispuerperium", "rp_isaux_decl",
+    "rp_isvocal_decl", "rp_prosperapal", "rp_auxbb", "ext_clues", "ext_folio", "ext_cl_treatmentarm",
+    "rp_datemodified", "rp_weeks",
+)
+
+
 def field_keys(spark: SparkSession, root: str) -> list[str]:
-    """Keys of the contact-field catalogue, in catalogue order (a small table)."""
-    return [r.key for r in read_table(spark, root, "contact_fields").select("key").collect()]
+    """Keys of the contact-field catalogue (a small table), in the export's column order."""
+    keys = {r.key for r in read_table(spark, root, "contact_fields").select("key").distinct().collect()
+            if r.key is not None}
+    rank = {k: i for i, k in enumerate(FIELD_ORDER)}
+    return sorted(keys, key=lambda k: (rank.get(k, len(rank)), k))
 
 
 def contacts_frame(spark: SparkSession, root: str) -> DataFrame:

@@ -3,14 +3,21 @@
 LATEST_CONTACTS = """
 lc AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY modified_on DESC, fetched_on DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY modified_on DESC, fetched_on DESC,
+      name DESC NULLS LAST, language DESC NULLS LAST, len(urns) DESC NULLS LAST, phone DESC NULLS LAST,
+      len(groups) DESC NULLS LAST, cardinality(fields) DESC NULLS LAST, blocked DESC NULLS LAST,
+      stopped DESC NULLS LAST, created_on DESC NULLS LAST) AS rn
     FROM contact_records) WHERE rn = 1
 )"""
 
 LATEST_MESSAGES = """
 lm AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY modified_on DESC, fetched_on DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY modified_on DESC, fetched_on DESC,
+      broadcast DESC NULLS LAST, contact.uuid DESC NULLS LAST, contact.name DESC NULLS LAST,
+      urn DESC NULLS LAST, direction DESC NULLS LAST, type DESC NULLS LAST, status DESC NULLS LAST,
+      folder DESC NULLS LAST, archived DESC NULLS LAST, len(labels) DESC NULLS LAST, text DESC NULLS LAST,
+      created_on DESC NULLS LAST, sent_on DESC NULLS LAST) AS rn
     FROM msg_records) WHERE rn = 1
 )"""
 

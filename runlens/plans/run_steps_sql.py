@@ -8,7 +8,11 @@ both on the sample tables.
 LATEST_RUNS = """
 latest AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY modified_on DESC, fetched_on DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY modified_on DESC, fetched_on DESC,
+      flow.uuid DESC NULLS LAST, flow.name DESC NULLS LAST, contact.uuid DESC NULLS LAST,
+      contact.name DESC NULLS LAST, responded DESC NULLS LAST, created_on DESC NULLS LAST,
+      exited_on DESC NULLS LAST, exit_type DESC NULLS LAST, len(path) DESC NULLS LAST,
+      cardinality("values") DESC NULLS LAST) AS rn
     FROM flow_runs) WHERE rn = 1
 )"""
 
