@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runlens.session import ensure_checkpoint_dir
+
 REQUEST_BATCH = 100
 
 
@@ -37,6 +39,7 @@ def positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str
     unspecified order among themselves.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group_cols, *order_cols]
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)

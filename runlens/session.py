@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,18 +41,25 @@ def shared_dir(spark: SparkSession) -> str:
     Every executor and the driver must see it, so it comes from the session
     (``spark.checkpoint.dir``) and is never a machine-local default.
     """
-    path = spark.conf.get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set: name a folder shared by the cluster "
-            "for job state, outputs and checkpoints")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_KEY} is not set: name a folder shared by the cluster "
+                "for job state, outputs and checkpoints")
+        # Local mode runs on one machine, so a fresh local folder is shared by every task.
+        path = tempfile.mkdtemp(prefix="runlens-")
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure reliable ``checkpoint()`` has the shared folder to write to."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/runlens/{job}/{uuid.uuid4().hex}"
