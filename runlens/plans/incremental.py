@@ -58,10 +58,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
 MARK_SCHEMA = StructType([StructField("mark", TimestampType())])
 
 
+def _stored_mark(spark: SparkSession, store: str):
+    """Greatest step time in the written history (a scan of one column, not a recomputation)."""
+    return spark.read.schema(run_steps_schema()).parquet(f"{store}/steps").agg(F.max("time")).first()[0]
+
+
 def write_history(steps: DataFrame, store: str) -> None:
     """Start a history at ``store``: the steps and their high-water mark."""
+    spark = steps.sparkSession
     steps.write.mode("overwrite").parquet(f"{store}/steps")
-    steps.agg(F.max("time").alias("mark")).write.mode("overwrite").parquet(f"{store}/_mark")
+    spark.createDataFrame([(_stored_mark(spark, store),)], MARK_SCHEMA).write.mode("overwrite").parquet(
+        f"{store}/_mark")
 
 
 def append_past_mark(batch: DataFrame, store: str) -> DataFrame:
@@ -78,7 +85,7 @@ def append_past_mark(batch: DataFrame, store: str) -> DataFrame:
     headers = batch.where(F.col("node").isNull()).join(history.select("id").distinct(), "id", "left_anti")
     added = newer.unionByName(headers.select(*STEP_ORDER))
     added.write.mode("append").parquet(f"{store}/steps")
-    new_mark = added.agg(F.max("time").alias("mark")).first()[0]
+    new_mark = _stored_mark(spark, store)
     if new_mark is not None and (mark is None or new_mark > mark):
         spark.createDataFrame([(new_mark,)], MARK_SCHEMA).write.mode("overwrite").parquet(f"{store}/_mark")
     return spark.read.schema(run_steps_schema()).parquet(f"{store}/steps")
