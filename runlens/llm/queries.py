@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import packing, token_counts, token_files
+from runlens.llm import exact_copies, mixing, packing, quality, token_counts, token_files, url_filter
 from runlens.llm.encoding import tokenizer_path
 from runlens.session import fresh_dir
 
@@ -14,6 +14,29 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+#: A text counts as good from this score on.
+GOOD = 0.7
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def held_out() -> Column:
+    """A quarter of all documents, told by their ids, from which no label is learnt."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def quality_classifier(docs: DataFrame, root: str) -> quality.Classifier:
+    """The classifier for ``docs``, its good examples named by the labels table."""
+    good = table(docs.sparkSession, root, "labels").where("quality = 1").where(~held_out())
+    return quality.train(docs, good, docs.where(~held_out()))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document for quality, with a classifier learnt from good examples and unlabelled text."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    scored = quality.score(docs, quality_classifier(docs, root))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
 def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     """Write the ids of every document to token files and read place and checksum of each back from them."""
     path = fresh_dir(spark, "token-files")
@@ -26,6 +49,21 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack(table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"), end_id=1)
 
 
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Mix the sources of all documents by weight into one and a half times their size."""
+    return mixing.mix(table(spark, root, "documents"))
+
+
+def exact_document_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Name for every document the one that stays of all with the same text."""
+    return exact_copies.find_copies(table(spark, root, "documents"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return url_filter.judge(table(spark, root, "pages"), URL_RULES)
+
+
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Count the tokens of every document and mark those over 512."""
     counts = token_counts.count_tokens(table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"))
