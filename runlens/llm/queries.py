@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import exact_copies, mixing, packing, quality, token_counts, token_files, url_filter
+from runlens.llm import (exact_copies, mixing, near_copies, packing, quality, token_counts, token_files,
+                         url_filter)
 from runlens.llm.encoding import tokenizer_path
 from runlens.session import fresh_dir
 
@@ -59,6 +60,11 @@ def exact_document_copies(spark: SparkSession, root: str) -> DataFrame:
     return exact_copies.find_copies(table(spark, root, "documents"))
 
 
+def near_document_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents that share three quarters of their five-word shingles."""
+    return near_copies.find_near_copies(table(spark, root, "documents"))
+
+
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return url_filter.judge(table(spark, root, "pages"), URL_RULES)
