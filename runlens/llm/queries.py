@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import (exact_copies, mixing, near_copies, packing, quality, token_counts, token_files,
-                         url_filter)
+from runlens.llm import (exact_copies, mixing, near_copies, near_vectors, packing, quality, token_counts,
+                         token_files, url_filter)
 from runlens.llm.encoding import tokenizer_path
 from runlens.session import fresh_dir
 
@@ -65,6 +65,11 @@ def near_document_copies(spark: SparkSession, root: str) -> DataFrame:
     return near_copies.find_near_copies(table(spark, root, "documents"))
 
 
+def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Group all embeddings with a cosine of 0.9 or more, one of each group kept."""
+    return near_vectors.find_near_vectors(table(spark, root, "embeddings"))
+
+
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return url_filter.judge(table(spark, root, "pages"), URL_RULES)
