@@ -14,7 +14,7 @@ these show in which range the target falls; only that range is looked at closer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.llm.stored import stored
@@ -61,43 +61,69 @@ def _cut(rows: DataFrame, left: DataFrame, number) -> DataFrame:
                         (F.col("_f._left") - F.col("_f._until") + F.col("_f._sum")).alias("_left"))
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
-        seed: int = 7) -> DataFrame:
-    """How often each of ``docs`` (``doc_id``, ``text``, ``source``) enters the mix.
+def _source() -> Column:
+    """The source as a key that joins find for null, too."""
+    return F.struct(F.col("source").isNull().alias("none"), F.coalesce("source", F.lit("")).alias("name"))
 
-    Returns ``doc_id``, ``size`` (words), ``source_size``, ``target``, ``copies`` and
-    ``taken`` (``copies`` times ``size``). A null text has no words; null is a source of
-    its own; rows with the same id draw the same number; other columns are ignored.
-    """
-    # The key stands for a null source as well, so that joins find it.
-    sized = stored(docs.select(
-        "doc_id", "source", F.struct(F.col("source").isNull(), F.coalesce("source", F.lit(""))).alias("_key"),
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40)).alias("_drawn")), "mix-sizes")
+
+def _drawn(seed: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40))
+
+
+def _range(steps: int) -> Column:
+    return F.floor(F.col("_drawn") / ((1 << 40) // RANGES ** steps))
+
+
+def _limits(sized: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
+    """For each source the certain copies of a document and the last rank that gets one more."""
     totals = targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    plan = stored(totals.select(
-        F.struct(F.col("source").isNull(), F.coalesce("source", F.lit(""))).alias("_key"), "source_size", "target",
-        F.floor(expected + 1e-9).alias("_whole"),
-    ).withColumn("_left", F.greatest(F.lit(0.0), F.col("target") - F.col("_whole") * F.col("source_size"))), "mix-plan")
-
-    width = (1 << 40) // RANGES
-    coarse = (F.col("_drawn") / width).cast("long")
-    fine = (F.col("_drawn") / (width // RANGES)).cast("long")
-    first = stored(_cut(sized, plan.select("_key", "_left"), coarse), "mix-cuts")
-    near = sized.join(first.select("_key", "_range"), "_key").where(coarse == F.col("_range"))
-    second = stored(_cut(near.drop("_range"), first.select("_key", "_left"), fine), "mix-cuts")
+    plan = stored(totals.select(_source().alias("_key"), "source_size", "target",
+                                F.floor(expected + 1e-9).alias("_whole")).withColumn(
+        "_left", F.greatest(F.lit(0.0), F.col("target") - F.col("_whole") * F.col("source_size"))), "mix-plan")
+
+    first = stored(_cut(sized, plan.select("_key", "_left"), _range(1)), "mix-cuts")
+    near = sized.join(first.select("_key", "_range"), "_key").where(_range(1) == F.col("_range")).drop("_range")
+    second = stored(_cut(near, first.select("_key", "_left"), _range(2)), "mix-cuts")
     # The documents of the last narrow range, about one in a million, are taken in order of rank
     # while that brings the source nearer to its target.
-    last = sized.join(second, "_key").where(fine == F.col("_range"))
+    last = sized.join(second, "_key").where(_range(2) == F.col("_range"))
     until = F.sum("size").over(Window.partitionBy("_key").orderBy("_drawn", "doc_id"))
     edge = last.withColumn("_in", until - F.col("size") / 2 <= F.col("_left")).where("_in").groupBy("_key").agg(
         F.max("_drawn").alias("_edge"))
-    limits = (plan.join(second.select("_key", F.col("_range").alias("_last")), "_key", "left")
-              .join(edge, "_key", "left"))
-    taken_too = F.when(F.col("_left") <= 0, False).when(F.col("_last").isNull(), True).otherwise(
-        (fine < F.col("_last")) | F.coalesce(F.col("_drawn") <= F.col("_edge"), F.lit(False)))
-    return (sized.join(stored(limits, "mix-limits"), "_key")
-            .withColumn("copies", F.col("_whole") + taken_too.cast("long"))
-            .select("doc_id", "size", "source_size", "target", "copies",
-                    (F.col("copies") * F.col("size")).alias("taken")))
+    limits = plan.join(second.select("_key", F.col("_range").alias("_last")), "_key", "left").join(edge, "_key", "left")
+    return stored(limits, "mix-limits")
+
+
+def _copies() -> Column:
+    more = F.when(F.col("_left") <= 0, False).when(F.col("_last").isNull(), True).otherwise(
+        (_range(2) < F.col("_last")) | F.coalesce(F.col("_drawn") <= F.col("_edge"), F.lit(False)))
+    return F.col("_whole") + more.cast("long")
+
+
+def _sizes(docs: DataFrame, seed: int) -> DataFrame:
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return stored(docs.select("doc_id", "source", _source().alias("_key"), words.alias("size"),
+                              _drawn(seed).alias("_drawn")), "mix-sizes")
+
+
+def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
+             seed: int = 7) -> DataFrame:
+    """How often each of ``docs`` (``doc_id``, ``text``, ``source``) enters the mix.
+
+    Returns ``doc_id``, ``size`` (words), ``source_size``, ``target``, ``copies`` and
+    ``taken`` (``copies`` times ``size``). A null text has no words; null is a source of
+    its own; rows with the same id draw the same number; other columns are ignored.
+    """
+    sized = _sizes(docs, seed)
+    return (sized.join(_limits(sized, weights, share, most), "_key").withColumn("copies", _copies())
+            .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
+
+
+def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
+        seed: int = 7) -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as ``plan_mix`` takes it, with all its columns."""
+    limits = _limits(_sizes(docs, seed), weights, share, most)
+    rows = docs.select(F.struct("*").alias("_document"), _source().alias("_key"), _drawn(seed).alias("_drawn"))
+    return (rows.join(limits, "_key").select("_document", F.explode(F.array_repeat(F.lit(1), _copies().cast("int"))))
+            .select("_document.*"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import (exact_copies, mixing, near_copies, near_vectors, packing, quality, token_counts,
-                         token_files, url_filter)
+from runlens.llm import (exact_copies, mixing, near_copies, near_vectors, packing, page_text, quality,
+                         token_counts, token_files, url_filter)
 from runlens.llm.encoding import tokenizer_path
 from runlens.session import fresh_dir
 
@@ -52,7 +52,7 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Mix the sources of all documents by weight into one and a half times their size."""
-    return mixing.mix(table(spark, root, "documents"))
+    return mixing.plan_mix(table(spark, root, "documents"))
 
 
 def exact_document_copies(spark: SparkSession, root: str) -> DataFrame:
@@ -70,6 +70,11 @@ def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return near_vectors.find_near_vectors(table(spark, root, "embeddings"))
 
 
+def main_page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Extract the main text of every page."""
+    return page_text.extract_text(table(spark, root, "pages"))
+
+
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return url_filter.judge(table(spark, root, "pages"), URL_RULES)
