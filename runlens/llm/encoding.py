@@ -22,11 +22,12 @@ UNITS = re.compile(r"\s*\S+|\s+\Z")
 #: U+001C to U+001F are white space for Python, but not for the tokenizers.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 UNITS_AROUND_SEPARATORS = re.compile("[^\\S\x1c-\x1f]*[\\S\x1c-\x1f]+|[^\\S\x1c-\x1f]+\\Z")
-PLAIN = re.compile(r"(\s?)([^\W\d_]+)([.,;:!?&*$%#]*)")
-#: Units remembered by a worker; about 150 MB. The store is emptied when full.
-REMEMBERED = 500_000
+#: Marks after a word that the tokenizers never join to it.
+MARKS = ".,;:!?&*$%#"
+#: Units remembered by a worker; about 350 MB. The store is emptied when full.
+REMEMBERED = 1_500_000
 #: Characters split into units before their ids are looked up.
-AT_ONCE = 2_000_000
+AT_ONCE = 500_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -66,26 +67,20 @@ class Encoder:
         """Ids of a unit: a plain word goes straight to the merges, anything else through the library."""
         if not (self.keeps_spaces or self.drops_spaces):
             return self._whole(unit)
-        plain = PLAIN.fullmatch(unit)
-        if not plain or not plain[2].isalpha() or (self.drops_spaces and max(plain[2]) > "į"):
+        text = unit[1:] if unit[0] == " " else unit
+        word = text.rstrip(MARKS)
+        if not word.isalpha() or (self.drops_spaces and max(word) > "į"):
             return self._whole(unit)
-        space, word, tail = plain.groups()
-        if self.drops_spaces:
-            ids = self._word(word.lower())
-        elif space in ("", " "):
-            ids = self._word(space + word)
-        else:
-            ids = self._whole(space) + self._word(word)
+        letters = word.lower() if self.drops_spaces else " " + word if text is not unit else word
+        letters = letters.replace(" ", "Ġ") if word.isascii() else letters.encode().decode("latin-1").translate(self.letters)
+        ids = array("I", [t.id for t in self.piece(letters)]).tobytes()
+        tail = text[len(word):]
         if tail:
             if tail not in self.tails:
                 self.tails[tail] = self._whole(tail)
             ids += self.tails[tail]
         return ids
 
-    def _word(self, word: str) -> bytes:
-        letters = word.encode().decode("latin-1").translate(self.letters)
-        return array("I", [t.id for t in self.piece(letters)]).tobytes()
-
     def split(self, text: str) -> list[str]:
         """The units of a text; joined they give the text."""
         if not (self.keeps_spaces or self.drops_spaces):
