@@ -24,8 +24,8 @@ SEPARATORS = re.compile("[\x1c-\x1f]")
 UNITS_AROUND_SEPARATORS = re.compile("[^\\S\x1c-\x1f]*[\\S\x1c-\x1f]+|[^\\S\x1c-\x1f]+\\Z")
 #: Marks after a word that the tokenizers never join to it.
 MARKS = ".,;:!?&*$%#"
-#: Units remembered by a worker; about 350 MB. The store is emptied when full.
-REMEMBERED = 1_500_000
+#: Units remembered by a worker; about 250 MB. The store is emptied when full.
+REMEMBERED = 1_000_000
 #: Characters split into units before their ids are looked up.
 AT_ONCE = 500_000
 
