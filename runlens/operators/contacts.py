@@ -11,10 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.operators.joins import bounded_broadcast
 from runlens.operators.versions import latest_versions
 
 # Audience of the failed-message export: contacts in any of these groups.
@@ -24,9 +23,9 @@ FAILED_MESSAGE_AUDIENCE = (
 )
 
 
-def latest_contacts(records: DataFrame) -> DataFrame:
+def latest_contacts(records: DataFrame, columns: Sequence[str | Column] | None = None) -> DataFrame:
     """Current version of each contact uuid."""
-    return latest_versions(records, "uuid")
+    return latest_versions(records, "uuid", columns=columns)
 
 
 def group_memberships(contacts: DataFrame) -> DataFrame:
@@ -77,8 +76,8 @@ def enrich_treatment_arm(roster: DataFrame, clinics: DataFrame, key: str = "ext_
 
     A clinic listed several times gives one row per listing.
     """
-    arms = bounded_broadcast(clinics.select(F.col("clues").alias("_clues"),
-                                            F.col("cl_treatmentArm").alias(out)))
+    arms = clinics.select(F.col("clues").alias("_clues"),
+                                            F.col("cl_treatmentArm").alias(out))
     return roster.join(arms, (F.col(key) == F.col("_clues")) & (F.col(key) != ""), "left").drop("_clues")
 
 
@@ -90,5 +89,5 @@ def flow_by_name(flow_list: DataFrame) -> DataFrame:
 
 def resolve_flow_ids(names: DataFrame, flow_list: DataFrame, name_col: str = "name") -> DataFrame:
     """Add the ``uuid`` of each flow name (exact match; null when unknown)."""
-    lookup = bounded_broadcast(flow_by_name(flow_list).withColumnRenamed("name", "_name"))
+    lookup = flow_by_name(flow_list).withColumnRenamed("name", "_name")
     return names.join(lookup, F.col(name_col) == F.col("_name"), "left").drop("_name")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.text import scrub_text
@@ -11,9 +13,9 @@ from runlens.operators.versions import latest_versions
 FAILURE_STATUSES = ("failed", "errored")
 
 
-def latest_messages(records: DataFrame) -> DataFrame:
+def latest_messages(records: DataFrame, columns: Sequence[str | Column] | None = None) -> DataFrame:
     """Current version of each message id (a status change lands a new version)."""
-    return latest_versions(records, "id")
+    return latest_versions(records, "id", columns=columns)
 
 
 def message_rows(messages: DataFrame, scrub: bool = True) -> DataFrame:

@@ -16,12 +16,13 @@ shuffles them once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.dates import seconds_between
 from runlens.functions.text import localize_text
-from runlens.operators.joins import bounded_broadcast
 from runlens.operators.versions import latest_versions
 
 HEADER_COLUMNS = [
@@ -38,9 +39,9 @@ ORIGIN_PLAIN = "steps"
 PLAIN_LABEL = "0"
 
 
-def latest_runs(runs: DataFrame) -> DataFrame:
+def latest_runs(runs: DataFrame, columns: Sequence[str | Column] | None = None) -> DataFrame:
     """Current version of each run id (greatest modified_on, then fetched_on)."""
-    return latest_versions(runs, "id")
+    return latest_versions(runs, "id", columns=columns)
 
 
 def header_struct() -> Column:
@@ -180,11 +181,11 @@ def definition_lookup(defs: DataFrame, language: str = "spa") -> DataFrame:
     """(flow_uuid, node) -> type, localized text, plus one row per defined flow.
 
     Rows with a null node only mark the flow as defined. The table grows with
-    the flow catalogue, not with the runs, and is broadcast after a size check.
+    the flow catalogue, not with the runs, so the planner's size check broadcasts it.
     """
     nodes = localized_nodes(flow_nodes(defs), language).select(
         "flow_uuid", "node", F.col("type").alias("n_type"), F.col("text").alias("n_text"))
-    return bounded_broadcast(nodes)
+    return nodes
 
 
 def labelled_steps(groups: DataFrame, defs: DataFrame, language: str = "spa",
@@ -196,7 +197,7 @@ def labelled_steps(groups: DataFrame, defs: DataFrame, language: str = "spa",
     least its rows here, including the null-node row of an empty run.
     """
     lookup = definition_lookup(defs, language)
-    known = bounded_broadcast(defined_flows(defs).withColumn("known", F.lit(True)))
+    known = defined_flows(defs).withColumn("known", F.lit(True))
     answered = F.col("answered")
     on_path = F.col("visits") > 0
     steps = groups.select(

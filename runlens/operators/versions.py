@@ -48,18 +48,22 @@ def tie_breakers(df: DataFrame, skip: Sequence[str]) -> list[Column]:
     return out
 
 
-def latest_versions(df: DataFrame, key: str, order: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
+def latest_versions(df: DataFrame, key: str, order: Sequence[str] = DEFAULT_ORDER,
+                    columns: Sequence[str | Column] | None = None) -> DataFrame:
     """One row per ``key``: the version with the greatest ``order`` columns.
 
+    Only ``columns`` (names or named expressions; all by default) of it go through the
+    shuffle and are returned after the key, so a caller that needs few should say so.
+
     Versions that tie on ``order`` are ordered by :func:`tie_breakers`, so the
     choice never depends on how rows are partitioned.
     """
-    rest = [c for c in df.columns if c != key]
+    rest = [c for c in df.columns if c != key] if columns is None else columns
     ranking = F.struct(*[F.col(c) for c in order], *tie_breakers(df, [key, *order]))
     latest = df.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in rest]), ranking).alias("_latest"))
+        F.max_by(F.struct(*rest), ranking).alias("_latest"))
     # Keep the grouping column itself so its hash partitioning stays visible downstream.
-    return latest.select(F.col(key), *[F.col(f"_latest.{c}").alias(c) for c in rest])
+    return latest.select(F.col(key), "_latest.*")
 
 
 def comparable(df: DataFrame) -> DataFrame:

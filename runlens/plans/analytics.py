@@ -26,9 +26,10 @@ QUANTILE_ACCURACY = 10_000
 
 
 def _runs(spark: SparkSession, root: str) -> DataFrame:
-    return latest_runs(read_table(spark, root, "flow_runs")).select(
-        "id", F.col("flow.uuid").alias("flow_uuid"), F.col("contact.uuid").alias("contact_uuid"),
-        "responded", "created_on", "modified_on", "exit_type", "path")
+    return latest_runs(read_table(spark, root, "flow_runs"), [
+        F.col("flow.uuid").alias("flow_uuid"), F.col("contact.uuid").alias("contact_uuid"), "responded", "created_on",
+        "modified_on", "exit_type", F.size("path").alias("visits"),
+        F.get(F.col("path.node"), F.size("path") - 1).alias("last_node")])
 
 
 def _answer_steps(spark: SparkSession, root: str) -> DataFrame:
@@ -96,13 +97,13 @@ def approx_contacts_per_flow(spark: SparkSession, root: str) -> DataFrame:
 def node_dropoff(spark: SparkSession, root: str) -> DataFrame:
     """Where unfinished runs stopped: the last path node of runs that did not complete."""
     runs = _runs(spark, root).where(
-        ~F.coalesce(F.col("exit_type") == F.lit("completed"), F.lit(False)) & (F.size("path") > 0))
-    return runs.groupBy("flow_uuid", F.element_at("path", -1).getField("node").alias("node")).agg(
+        ~F.coalesce(F.col("exit_type") == F.lit("completed"), F.lit(False)) & (F.col("visits") > 0))
+    return runs.groupBy("flow_uuid", F.col("last_node").alias("node")).agg(
         F.count(F.lit(1)).alias("runs"))
 
 
 def message_status_daily(spark: SparkSession, root: str) -> DataFrame:
-    messages = latest_messages(read_table(spark, root, "msg_records"))
+    messages = latest_messages(read_table(spark, root, "msg_records"), ["created_on", "direction", "status"])
     return messages.groupBy(local_day("created_on").alias("day"), "direction", "status").agg(
         F.count(F.lit(1)).alias("messages"))
 
@@ -117,7 +118,7 @@ def contact_activity(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("runs"),
         F.count_if(F.col("exit_type") == F.lit("completed")).alias("completed_runs"),
         F.max("modified_on").alias("last_run"))
-    messages = latest_messages(read_table(spark, root, "msg_records")).groupBy(
+    messages = latest_messages(read_table(spark, root, "msg_records"), ["contact", "direction", "created_on"]).groupBy(
         F.col("contact.uuid").alias("contact_uuid")).agg(
         F.count_if(F.col("direction") == F.lit("in")).alias("msgs_in"),
         F.count_if(F.col("direction") == F.lit("out")).alias("msgs_out"),

@@ -7,13 +7,14 @@ export) and returns the export read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.operators import contacts as C
 from runlens.operators import messages as M
 from runlens.operators.flatten import flatten
-from runlens.operators.joins import bounded_broadcast
 from runlens.operators.versions import version_counts
 from runlens.plans.run_steps import run_steps_frame
 from runlens.session import fresh_dir
@@ -33,12 +34,12 @@ def _out(spark: SparkSession, job: str, out: str | None) -> str:
     return out or fresh_dir(spark, job)
 
 
-def current_contacts(spark: SparkSession, root: str) -> DataFrame:
-    return C.latest_contacts(read_table(spark, root, "contact_records"))
+def current_contacts(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
+    return C.latest_contacts(read_table(spark, root, "contact_records"), columns)
 
 
-def current_messages(spark: SparkSession, root: str) -> DataFrame:
-    return M.latest_messages(read_table(spark, root, "msg_records"))
+def current_messages(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
+    return M.latest_messages(read_table(spark, root, "msg_records"), columns)
 
 
 # Column order of the programme's contact fields in the contacts export; keys the
@@ -100,7 +101,7 @@ def export_messages(spark: SparkSession, root: str, out: str | None = None) -> D
 
 
 def failed_messages_frame(spark: SparkSession, root: str) -> DataFrame:
-    audience = bounded_broadcast(C.union_groups(current_contacts(spark, root)))
+    audience = C.union_groups(current_contacts(spark, root, ["groups"]))
     failed = M.select_messages(current_messages(spark, root), statuses=M.FAILURE_STATUSES)
     failed = failed.join(audience, F.col("contact.uuid") == F.col("uuid"), "left_semi")
     return M.message_rows(failed)
@@ -154,28 +155,28 @@ def refresh_all(spark: SparkSession, root: str, out: str | None = None) -> DataF
 def latest_contacts(spark: SparkSession, root: str) -> DataFrame:
     """Current version of each contact and how many distinct versions were seen."""
     records = read_table(spark, root, "contact_records")
-    latest = C.latest_contacts(records)
+    latest = C.latest_contacts(records, ["phone", "name", "created_on", "modified_on"])
     versions = version_counts(records, "uuid")
     return latest.join(versions, "uuid").select(
         "uuid", "phone", "name", "created_on", "modified_on", "n_versions")
 
 
 def group_memberships(spark: SparkSession, root: str) -> DataFrame:
-    return C.group_memberships(current_contacts(spark, root))
+    return C.group_memberships(current_contacts(spark, root, ["groups"]))
 
 
 def contacts_in_group(spark: SparkSession, root: str, name: str = DEFAULT_GROUP) -> DataFrame:
-    return C.contacts_in_group(current_contacts(spark, root), name)
+    return C.contacts_in_group(current_contacts(spark, root, ["groups"]), name)
 
 
 def union_groups(spark: SparkSession, root: str) -> DataFrame:
-    return C.union_groups(current_contacts(spark, root))
+    return C.union_groups(current_contacts(spark, root, ["groups"]))
 
 
 def messages_of_contacts(spark: SparkSession, root: str, name: str = DEFAULT_GROUP) -> DataFrame:
     """Every current message of the contacts in group ``name``."""
-    members = bounded_broadcast(C.contacts_in_group(current_contacts(spark, root), name))
-    messages = current_messages(spark, root)
+    members = C.contacts_in_group(current_contacts(spark, root, ["groups"]), name)
+    messages = current_messages(spark, root, ["contact"])
     return messages.join(members, F.col("contact.uuid") == F.col("uuid"), "left_semi").select(
         "id", F.col("contact.uuid").alias("contact_uuid"))
 

@@ -17,6 +17,8 @@ arrive now.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
@@ -146,48 +148,71 @@ def append_table(spark: SparkSession, root: str, cut: str = DEFAULT_CUT, out: st
 # -- slice-by-slice catch-up ------------------------------------------------------------------
 
 SLICE_SCHEMA = StructType([*run_steps_schema().fields, StructField("slice_no", LongType())])
-PROGRESS_SCHEMA = StructType([StructField("last_slice", LongType())])
+PROGRESS_SCHEMA = "job long, slice_no long, runs long, versions long"
+
+
+def _exported_slices(spark: SparkSession, store: str) -> DataFrame:
+    """What the last job that wrote each slice found in it."""
+    if not _exists(spark, f"{store}/_progress"):
+        return spark.createDataFrame([], PROGRESS_SCHEMA)
+    jobs = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{store}/_progress")
+    return jobs.groupBy("slice_no").agg(F.max(F.struct("job", "runs", "versions")).alias("last")).select("slice_no", "last.*")
 
 
 def catch_up(spark: SparkSession, root: str, store: str, base: str = SLICE_BASE, now: str = SLICE_NOW,
              slices_per_job: int = 64, max_jobs: int | None = None) -> int:
-    """Export slices after the last completed one, in increasing order; return the last done.
+    """Export the slices that aren't exported yet as they now are, in increasing order; return the last done.
 
-    The current runs are written once to the store's work folder (which cuts
-    the lineage and survives lost executors); each job then exports up to
-    ``slices_per_job`` consecutive non-empty slices, overwriting only those
-    slices' partitions, and records the last slice it completed.
+    A slice is done when its runs and their versions are those it was exported with. So the
+    job resumes after the last completed slice after a stop, and a run that lands late, or
+    moves to another slice with a later version, has both slices exported again. The
+    runs of the slices to do are written once to a work folder, which is removed at the end;
+    each job overwrites the partitions of up to ``slices_per_job`` slices and records them.
     """
-    progress = f"{store}/_progress"
-    done = -1
-    if _exists(spark, progress):
-        done = spark.read.schema(PROGRESS_SCHEMA).parquet(progress).agg(F.max("last_slice")).first()[0]
-        done = -1 if done is None else done
-    staged = f"{store}/_work/latest"
-    if not _exists(spark, f"{staged}/_SUCCESS"):
-        latest = latest_runs(read_table(spark, root, "flow_runs"))
-        latest.withColumn("slice_no", slice_number(F.col("modified_on"), base, now)).write.mode(
-            "overwrite").parquet(staged)
-    latest = spark.read.parquet(staged)
-    todo = sorted(r.slice_no for r in latest.where(F.col("slice_no") > done).select("slice_no").distinct().collect())
-    defs = read_table(spark, root, "flow_defs")
-    jobs = 0
-    for start in range(0, len(todo), slices_per_job):
-        if max_jobs is not None and jobs >= max_jobs:
-            break
+    exported = _exported_slices(spark, store)
+    landed = read_table(spark, root, "flow_runs")
+    versions = latest_runs(landed, ["modified_on", "fetched_on"]).withColumn(
+        "slice_no", slice_number(F.col("modified_on"), base, now))
+    present = versions.groupBy("slice_no").agg(F.count("*").alias("now_runs"), F.bit_xor(
+        F.xxhash64("id", "modified_on", "fetched_on")).alias("now_versions"))
+    changed = present.join(exported, "slice_no", "full_outer").where(
+        ~(F.col("runs").eqNullSafe(F.coalesce("now_runs", F.lit(0)))
+          & F.col("versions").eqNullSafe(F.coalesce("now_versions", F.lit(0)))))
+    # One row for each day.
+    todo = sorted((r.slice_no, r.now_runs or 0, r.now_versions or 0) for r in changed.collect())
+    last = exported.agg(F.max("job"), F.max("slice_no")).first()
+    job, done = (-1 if last[0] is None else last[0]), (-1 if last[1] is None else last[1])
+    if not todo:
+        return done
+    staged = f"{store}/_work/{uuid.uuid4().hex}"
+    days = spark.createDataFrame([(t[0],) for t in todo], "slice_no long")
+    latest_runs(landed).withColumn("slice_no", slice_number(F.col("modified_on"), base, now)).join(
+        days, "slice_no", "left_semi").write.parquet(staged)
+    latest, defs = spark.read.parquet(staged), read_table(spark, root, "flow_defs")
+    for start in list(range(0, len(todo), slices_per_job))[:max_jobs]:
         chunk = todo[start:start + slices_per_job]
-        runs = latest.where(F.col("slice_no").between(chunk[0], chunk[-1]))
+        runs = latest.where(F.col("slice_no").between(chunk[0][0], chunk[-1][0]))
         steps = run_steps(runs.drop("slice_no"), defs, already_latest=True)
         tagged = steps.withColumn("slice_no", slice_number(F.col("modified_on"), base, now))
         (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("slice_no").parquet(f"{store}/steps"))
-        spark.createDataFrame([(chunk[-1],)], PROGRESS_SCHEMA).write.mode("overwrite").parquet(progress)
-        done = chunk[-1]
-        jobs += 1
+        job += 1
+        spark.createDataFrame([(job, *t) for t in chunk], PROGRESS_SCHEMA).write.mode("append").parquet(
+            f"{store}/_progress")
+        done = chunk[-1][0]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
     return done
 
 
+def exported_steps(spark: SparkSession, store: str) -> DataFrame:
+    """The exported history; slices that have lost all their runs since don't count."""
+    filled = _exported_slices(spark, store).where("runs > 0").select("slice_no")
+    steps = spark.read.schema(SLICE_SCHEMA).parquet(f"{store}/steps")
+    return steps.join(filled, "slice_no", "left_semi").select(*STEP_ORDER, "slice_no")
+
+
 def catch_up_runs_by_day(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     store = out or fresh_dir(spark, "catch_up_runs_by_day")
     catch_up(spark, root, store)
-    return spark.read.schema(SLICE_SCHEMA).parquet(f"{store}/steps").select(*STEP_ORDER, "slice_no")
+    return exported_steps(spark, store)

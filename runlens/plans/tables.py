@@ -34,14 +34,14 @@ def _roster(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _runs(spark: SparkSession, root: str) -> DataFrame:
-    return latest_runs(read_table(spark, root, "flow_runs"))
+    return latest_runs(read_table(spark, root, "flow_runs"), ["flow", "contact", "responded", "modified_on"])
 
 
 # -- text cleaning ----------------------------------------------------------------------------
 
 def blank_and_strip(spark: SparkSession, root: str) -> DataFrame:
     """Contact attributes as text: '' for missing, Unicode white space stripped at both ends."""
-    return current_contacts(spark, root).select(
+    return current_contacts(spark, root, ["name", "phone", "language"]).select(
         "uuid", *[T.blank_and_strip(c).alias(c) for c in ("name", "phone", "language")])
 
 
@@ -53,7 +53,7 @@ def normalize_phones(spark: SparkSession, root: str) -> DataFrame:
 
 
 def convert_urns(spark: SparkSession, root: str) -> DataFrame:
-    return current_contacts(spark, root).select(
+    return current_contacts(spark, root, ["urns", "phone"]).select(
         "uuid", P.urn_to_phone(F.get(F.col("urns"), 0)).alias("urn_phone"),
         P.phone_to_urn("phone").alias("phone_urn"))
 
@@ -110,7 +110,7 @@ def filter_time_range(spark: SparkSession, root: str, after: str | None = "2026-
 
 def filter_attributes(spark: SparkSession, root: str, folder: str | None = "failed",
                       statuses: Sequence[str] = M.FAILURE_STATUSES) -> DataFrame:
-    return M.select_messages(current_messages(spark, root), folder, statuses).select("id", "folder", "status")
+    return M.select_messages(current_messages(spark, root, ["folder", "status"]), folder, statuses).select("id", "folder", "status")
 
 
 def unresponded_runs(spark: SparkSession, root: str) -> DataFrame:
