@@ -23,7 +23,7 @@ LOCAL_UTC_OFFSET_HOURS = -6
 DATE_PLACEHOLDER = "a punto"
 MAX_DATE_CHARS = 10
 
-_DMY = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+_DMY = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
 
 
 def ts(text: str) -> Column:

@@ -167,7 +167,9 @@ def enrol(spark: SparkSession, root: str, recipe: Recipe, date: str = DEFAULT_DA
     numbered = sequence_requests(cut, "target_rank")
     requests = numbered.join(F.broadcast(targets), "target_rank").select(
         "seq", "kind", "target", "action", "batch_no", "contacts")
-    payload = F.to_json(F.struct("kind", "target", "action", "contacts"))
+    payload = F.to_json(F.struct(
+        "kind", "target", "action", "contacts",
+        F.when(F.col("action") == "start", True).alias("restart_participants")))
     return write_outbox(requests, f"{out}/requests", payload, "request").select(
         "seq", "kind", "target", "action", "batch_no", "contacts")
 

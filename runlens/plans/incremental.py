@@ -57,40 +57,49 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 # -- append past the high-water mark ----------------------------------------------------------
 
-MARK_SCHEMA = StructType([StructField("mark", TimestampType())])
+MARK_SCHEMA = "load long, mark timestamp"
 
 
-def _stored_mark(spark: SparkSession, store: str):
-    """Greatest step time in the written history (a scan of one column, not a recomputation)."""
-    return spark.read.schema(run_steps_schema()).parquet(f"{store}/steps").agg(F.max("time")).first()[0]
+def _write_load(steps: DataFrame, store: str, load: int, before) -> None:
+    """Write one load's steps to its own folder, then the mark it leaves; a retry overwrites both."""
+    spark = steps.sparkSession
+    path = f"{store}/steps/load={load}"
+    steps.write.mode("overwrite").parquet(path)
+    latest = spark.read.schema(run_steps_schema()).parquet(path).agg(F.max("time")).first()[0]
+    mark = max((t for t in (before, latest) if t is not None), default=None)
+    spark.createDataFrame([(load, mark)], MARK_SCHEMA).write.mode("overwrite").parquet(f"{store}/_mark/of={load}")
+
+
+def read_history(spark: SparkSession, store: str, loads: int | None = None) -> DataFrame:
+    """The steps of all loads, or of the first ``loads``."""
+    steps = spark.read.schema(StructType([*run_steps_schema().fields, StructField("load", LongType())])).parquet(
+        f"{store}/steps")
+    return (steps if loads is None else steps.where(F.col("load") < loads)).select(*STEP_ORDER)
 
 
 def write_history(steps: DataFrame, store: str) -> None:
     """Start a history at ``store``: the steps and their high-water mark."""
-    spark = steps.sparkSession
-    steps.write.mode("overwrite").parquet(f"{store}/steps")
-    spark.createDataFrame([(_stored_mark(spark, store),)], MARK_SCHEMA).write.mode("overwrite").parquet(
-        f"{store}/_mark")
+    _write_load(steps, store, 0, None)
 
 
-def append_past_mark(batch: DataFrame, store: str) -> DataFrame:
+def append_past_mark(batch: DataFrame, store: str, load: int | None = None) -> DataFrame:
     """Append the batch's steps newer than the stored mark, plus header-only rows of unseen runs.
 
-    Steps at the mark itself are dropped. The history is appended to, never
-    rewritten; only its run ids are read, to recognise unseen runs.
+    Steps at the mark itself are dropped. The history is appended to, never rewritten, and
+    none of its times are read; only its run ids are, to recognise unseen runs. ``load`` numbers the
+    load (by default the next one); repeating it gives the same history.
     """
     spark = batch.sparkSession
-    mark = spark.read.schema(MARK_SCHEMA).parquet(f"{store}/_mark").agg(F.max("mark")).first()[0]
-    history = spark.read.schema(run_steps_schema()).parquet(f"{store}/steps")
+    marks = spark.read.schema(MARK_SCHEMA).parquet(f"{store}/_mark")
+    if load is None:
+        load = marks.agg(F.max("load")).first()[0] + 1
+    mark = marks.where(F.col("load") == load - 1).first()["mark"]
     batch = align(batch, STEP_ORDER, STEP_TYPES)
     newer = batch.where(F.col("time") > F.lit(mark)) if mark is not None else batch.where(F.col("time").isNotNull())
-    headers = batch.where(F.col("node").isNull()).join(history.select("id").distinct(), "id", "left_anti")
-    added = newer.unionByName(headers.select(*STEP_ORDER))
-    added.write.mode("append").parquet(f"{store}/steps")
-    new_mark = _stored_mark(spark, store)
-    if new_mark is not None and (mark is None or new_mark > mark):
-        spark.createDataFrame([(new_mark,)], MARK_SCHEMA).write.mode("overwrite").parquet(f"{store}/_mark")
-    return spark.read.schema(run_steps_schema()).parquet(f"{store}/steps")
+    seen = read_history(spark, store, load).select("id").distinct()
+    headers = batch.where(F.col("node").isNull()).join(seen, "id", "left_anti")
+    _write_load(newer.unionByName(headers.select(*STEP_ORDER)), store, load, mark)
+    return read_history(spark, store)
 
 
 def append_new_runs(spark: SparkSession, root: str, cut: str = DEFAULT_CUT, out: str | None = None) -> DataFrame:

@@ -8,6 +8,8 @@ and timestamps keep their microseconds and UTC offset.
 
 from __future__ import annotations
 
+import uuid
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,19 +42,17 @@ def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8", mode: str = "ov
     return path
 
 
-# Token that never occurs in exported text. Reading with it as the null marker
-# keeps a quoted empty cell ('') apart from an unquoted empty cell (null).
-_READ_NULL = "\u0001"
-
-
 def read_csv(spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-8") -> DataFrame:
     """Read a CSV written by :func:`write_csv` back with its declared schema.
 
     The round trip is exact: '' and null stay apart, and timestamps keep
     their microseconds.
     """
+    # A null marker made up after the file was written is in none of its cells; with any marker set,
+    # a quoted empty cell ('') stays apart from an unquoted one (null).
+    marker = uuid.uuid4().hex
     return (spark.read.options(**_EXACT).option("encoding", encoding).option("multiLine", "true")
-            .option("nullValue", _READ_NULL)
+            .option("nullValue", marker)
             .option("mode", "FAILFAST").schema(schema).csv(path))
 
 

@@ -16,7 +16,10 @@ from runlens.operators.batching import batches, positions
 from runlens.operators.flatten import discover_layout, flatten
 from runlens.operators.runs import run_steps
 from runlens.sources.csv import publish_csv
+from runlens.plans import analytics, incremental
+from runlens.plans.run_steps import run_steps_frame
 from runlens.sources.schemas import schema
+from runlens.sources.tables import read_table
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0, tzinfo=UTC)
@@ -89,8 +92,8 @@ def test_flatten_goldens(spark):
     df = spark.createDataFrame(
         [({"b": {"c": 1}}, 2, ["x", "y"], [{"n": "T1", "k": [7]}, {"n": "T2", "k": []}])],
         "a struct<b: struct<c: int>>, d int, urns array<string>, g array<struct<n: string, k: array<int>>>")
-    widths, _ = discover_layout(df)
-    flat = flatten(df, widths={**widths, "g_0_k": 1, "g_1_k": 0}).first().asDict()
+    assert discover_layout(df) == ({"urns": 2, "g": 2, "g_0_k": 1, "g_1_k": 0}, {})
+    flat = flatten(df).first().asDict()
     assert flat == {"a_b_c": 1, "d": 2, "urns_0": "x", "urns_1": "y", "g_0_n": "T1", "g_0_k_0": 7, "g_1_n": "T2"}
 
 
@@ -176,3 +179,46 @@ def test_reformat_dates(spark):
     df = spark.createDataFrame([("5/3/2026",), ("31/02/2026",), ("06/05/2016 aprox",), ("",)], "d string")
     got = [r.x for r in df.select(F.date_format(D.parse_dmy("d"), "yyyy-MM-dd").alias("x")).collect()]
     assert got == ["2026-03-05", None, None, None]
+
+
+def test_dates_and_cells_that_nearly_match(spark, tmp_path):
+    # Made-up cells: a date before a line break, and control characters alone in a cell.
+    df = spark.createDataFrame([("06/05/2016\n",), ("\u0001",)], "d string")
+    assert [r[0] for r in df.select(D.parse_dmy("d")).collect()] == [None, None]
+    assert sorted(publish_csv(df, str(tmp_path / "out")).collect()) == sorted(df.collect())
+
+
+def test_only_needed_columns_are_shuffled(spark, sf0001):
+    plan = analytics.flow_daily_activity(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan[plan.rindex("Exchange hashpartitioning(id"):]
+    assert "max_by(struct(flow_uuid" in before_shuffle and "values, values" not in before_shuffle
+
+
+def test_definitions_are_broadcast(spark, sf0001):
+    plan = run_steps_frame(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+
+
+def test_catch_up_exports_late_runs_and_resumes(spark, sf0001, tmp_path):
+    root, store = str(tmp_path / "landed"), str(tmp_path / "store")
+    landed = read_table(spark, sf0001, "flow_runs").sort("fetched_on", "id").coalesce(1)
+    read_table(spark, sf0001, "flow_defs").write.parquet(f"{root}/flow_defs.parquet")
+    half = landed.approxQuantile("id", [0.5], 0)[0]
+    landed.where(F.col("id") <= half).write.parquet(f"{root}/flow_runs.parquet")
+    incremental.catch_up(spark, root, store, max_jobs=1)
+    incremental.catch_up(spark, root, store)
+    landed.where(F.col("id") > half).write.mode("append").parquet(f"{root}/flow_runs.parquet")
+    incremental.catch_up(spark, root, store, max_jobs=1)
+    incremental.catch_up(spark, root, store)
+    got = incremental.exported_steps(spark, store).drop("slice_no")
+    want = run_steps_frame(spark, root).select(*got.columns)
+    assert got.count() == want.count() and got.exceptAll(want).isEmpty()
+
+
+def test_repeated_load_changes_nothing(spark, sf0001, tmp_path):
+    store = str(tmp_path / "store")
+    steps = run_steps_frame(spark, sf0001)
+    incremental.write_history(steps.where("time < '2026-04-01'"), store)
+    once = incremental.append_past_mark(steps, store, load=1).count()
+    assert incremental.append_past_mark(steps, store, load=1).count() == once
+    assert incremental.append_past_mark(steps, store).count() == once
