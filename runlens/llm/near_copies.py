@@ -34,8 +34,8 @@ from runlens.llm.components import components
 from runlens.llm.stored import stored
 from runlens.llm.words import mixed, word_blocks
 
-#: Tokens that a bucket holds on average.
-BUCKET = 1_000_000
+#: Tokens that a bucket holds on average, and that a task packs at once.
+BUCKET, AT_ONCE = 3_000_000, 1_000_000
 #: A token in more than this part of all documents isn't counted in a bucket; at most so many are listed.
 FREQUENT, LISTED = 0.002, 100_000
 #: Orders under which a pair must share a prefix token.
@@ -133,26 +133,33 @@ def linkable(docs: DataFrame, described: DataFrame, words: int, percent: int) ->
     frequent = np.sort(np.array([r[0] for r in listed.select("class").collect()], np.int64).view(np.uint64))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed(classes: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
+            lengths = np.array([*map(len, sets)], np.int32)
+            tokens = np.concatenate(sets)
+            uncounted = np.isin(tokens, frequent)
+            names = np.repeat(np.array(classes, np.int64), lengths)
+            # Frequent tokens skip the count and go where their class will be put together.
+            to = np.where(uncounted, buckets + names % buckets, (tokens % np.uint64(buckets)).astype(np.int64))
+            return _pack(to, names, np.repeat(lengths, lengths), tokens,
+                         np.where(uncounted, UNCOUNTED, 0).astype(np.int32))
+
         done: set[int] = set()
         for batch in batches:
-            classes, sets = [], []
+            classes, sets, waiting = [], [], 0
             for tokens in shingle_sets(batch.column("text"), words):
                 name = class_of(tokens)
                 if len(tokens) and name not in done:
                     done.add(name)
                     classes.append(name)
                     sets.append(tokens)
+                    waiting += len(tokens)
+                    if waiting > AT_ONCE:
+                        yield packed(classes, sets)
+                        classes, sets, waiting = [], [], 0
+            if sets:
+                yield packed(classes, sets)
             if len(done) > 1_000_000:  # a class sent twice is counted once
                 done.clear()
-            if not sets:
-                continue
-            lengths = np.array([*map(len, sets)], np.int32)
-            tokens = np.concatenate(sets)
-            uncounted = np.isin(tokens, frequent)
-            names = np.repeat(np.array(classes, np.int64), lengths)
-            # Frequent tokens skip the count and go where their class will be put together.
-            to = np.where(uncounted, buckets + names % buckets, (tokens % np.uint64(buckets)).astype(np.int64))
-            yield _pack(to, names, np.repeat(lengths, lengths), tokens, np.where(uncounted, UNCOUNTED, 0).astype(np.int32))
 
     def count(table: pa.Table) -> pa.Table:
         bucket = table["bucket"][0].as_py()
@@ -235,24 +242,26 @@ def link_classes(sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of every class that is similar to another."""
     pair = [F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")]
     who = F.struct("class", "size", "alone", "bits").alias("x")
-    posted = sets.select(who, "typical", F.explode("first").alias("token"))
+    posted = sets.select("class", "typical", F.explode("first").alias("token"))
     leaders = stored(posted.groupBy("token").agg(
-        F.array_distinct(F.array(F.max_by("x.class", "typical"), *[F.max_by("x.class", F.xxhash64("x.class", F.lit(k)))
-                                                                   for k in range(3)])).alias("leaders"),
+        F.array_distinct(F.array(F.max_by("class", "typical"), *[F.max_by("class", F.xxhash64("class", F.lit(k)))
+                                                                 for k in range(3)])).alias("leaders"),
         F.count("*").alias("n")).where("n > 1").select("token", "leaders"), "shingle-leaders")
-    led = posted.join(leaders, "token").select("x", F.explode("leaders").alias("leader")).distinct()
-    led = led.where(F.col("x.class") != F.col("leader")).join(
+    led = posted.join(leaders, "token").select("class", F.explode("leaders").alias("leader")).where(
+        "class != leader").distinct()
+    led = led.join(sets.select("class", who), "class").join(
         sets.select(F.col("class").alias("leader"), who.alias("y")), "leader")
     links = stored(_compare(led.where(_may_be_similar("x", "y", percent)).select(*pair).distinct(), sets, percent),
                    "shingle-links")
     merged = stored(components(links), "shingle-components")
 
     # What is left: pairs that share a token and are in different components.
-    placed = stored(posted.join(merged, F.col("x.class") == F.col("node"), "left").select(
-        "token", "x", F.coalesce("component", "x.class").alias("component")), "shingle-postings")
+    placed = stored(posted.join(merged, F.col("class") == F.col("node"), "left").select(
+        "token", "class", F.coalesce("component", "class").alias("component")), "shingle-postings")
     apart = placed.groupBy("token").agg(F.min("component").alias("least"), F.max("component").alias("most")).where(
         "least < most")
-    rest = stored(placed.join(apart.select("token"), "token"), "shingle-postings")
+    rest = stored(placed.join(apart.select("token"), "token").join(sets.select("class", who), "class").select(
+        "token", "x", "component"), "shingle-postings")
     other = rest.select("token", F.col("x").alias("y"), F.col("component").alias("other"))
     pairs = rest.join(other, "token").where((F.col("component") < F.col("other")) & _may_be_similar("x", "y", percent))
     more = stored(_compare(pairs.select(*pair).distinct(), sets, percent), "shingle-links")
