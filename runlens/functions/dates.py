@@ -23,6 +23,7 @@ LOCAL_UTC_OFFSET_HOURS = -6
 DATE_PLACEHOLDER = "a punto"
 MAX_DATE_CHARS = 10
 
+_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+]00:00)\z"
 _DMY = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
 
 
@@ -56,6 +57,12 @@ def utc_month(c) -> Column:
     return F.date_format(utc_day(c), "yyyy-MM")
 
 
+def parse_instant(c) -> Column:
+    """Timestamp from ISO-8601 text in UTC, with up to six fractional digits; other text gives null."""
+    col = as_col(c)
+    return F.when(col.rlike(_INSTANT), col.try_cast("timestamp"))
+
+
 def parse_dmy(c) -> Column:
     """Date from strict day/month/year text (1-2 digit day and month, 4 digit year).
 

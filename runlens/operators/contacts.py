@@ -63,11 +63,12 @@ def resolve_by_phone(rows: DataFrame, contacts: DataFrame, phone_col: str = "pho
     """Left join rows to every contact whose phone equals ``phone_col``.
 
     Adds ``uuid`` (null when nothing matches; a blank phone never matches). A
-    phone shared by several contacts gives one row per contact.
+    phone shared by several contacts gives one row per contact. Rows without a phone, of which
+    there may be very many, stay out of the join, where all would meet in one task.
     """
-    directory = phone_directory(contacts)
-    return rows.join(directory, (F.col(phone_col) == F.col("_phone")) & (F.col(phone_col) != ""),
-                     "left").drop("_phone")
+    has_phone = F.coalesce(F.col(phone_col) != "", F.lit(False))
+    joined = rows.where(has_phone).join(phone_directory(contacts), F.col(phone_col) == F.col("_phone"), "left")
+    return joined.drop("_phone").unionByName(rows.where(~has_phone).withColumn("uuid", F.lit(None).cast("string")))
 
 
 def enrich_treatment_arm(roster: DataFrame, clinics: DataFrame, key: str = "ext_clues",

@@ -18,14 +18,14 @@ def latest_messages(records: DataFrame, columns: Sequence[str | Column] | None =
     return latest_versions(records, "id", columns=columns)
 
 
-def message_rows(messages: DataFrame, scrub: bool = True) -> DataFrame:
-    """Flat export layout: contact expanded, first two labels, text scrubbed."""
+def message_rows(messages: DataFrame, scrub: bool = True, also: Sequence[str] = ()) -> DataFrame:
+    """Flat export layout: contact expanded, first two labels, text scrubbed; ``also`` names columns to keep."""
     text = scrub_text("text") if scrub else F.col("text")
     return messages.select(
         "id", "broadcast", F.col("contact.uuid").alias("contact_uuid"),
         F.col("contact.name").alias("contact_name"), "urn", "direction", "type", "status", "folder",
         "archived", F.get(F.col("labels"), 0).alias("labels_0"), F.get(F.col("labels"), 1).alias("labels_1"),
-        text.alias("text"), "created_on", "sent_on", "modified_on")
+        text.alias("text"), "created_on", "sent_on", "modified_on", *also)
 
 
 def select_messages(messages: DataFrame, folder: str | None = None,

@@ -52,10 +52,6 @@ def header_struct() -> Column:
         "responded", "created_on", "modified_on", "exited_on", "exit_type", "fetched_on")
 
 
-def run_headers(latest: DataFrame) -> DataFrame:
-    return latest.select("id", header_struct().alias("h")).select("id", "h.*").drop("fetched_on")
-
-
 def visits(latest: DataFrame) -> DataFrame:
     """One row per path element: 0-based ``pos``, ``node`` and ``time``, in path order."""
     return latest.select("id", F.posexplode("path").alias("pos", "visit")).select(
@@ -83,7 +79,7 @@ def _entries(latest: DataFrame) -> Column:
     return F.concat(visit, answer)
 
 
-def node_groups(latest: DataFrame) -> DataFrame:
+def node_groups(latest: DataFrame, header: Column | None = None) -> DataFrame:
     """One row per (run, node) seen in its path or named by one of its answers.
 
     Visit side: ``visits`` (occurrences in path), ``time``/``pos`` of the
@@ -91,9 +87,10 @@ def node_groups(latest: DataFrame) -> DataFrame:
     position in path order) and ``repeats`` (positions i with the node again at
     i + 2). Answer side: ``answered`` and the answer with the greatest
     (time, label). A run with neither visits nor answers keeps one row with a
-    null node, so every run is still present. ``h`` holds the run header.
+    null node, so every run is still present. ``h`` holds the run header, or the struct ``header``.
     """
-    exploded = latest.select("id", header_struct().alias("h"), F.explode_outer(_entries(latest)).alias("e"))
+    header = header_struct() if header is None else header
+    exploded = latest.select("id", header.alias("h"), F.explode_outer(_entries(latest)).alias("e"))
     is_visit = F.col("e.pos").isNotNull()
     is_answer = F.col("e.label").isNotNull()
     grouped = exploded.groupBy("id", F.col("e.node").alias("node")).agg(

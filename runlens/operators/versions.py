@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from runlens.functions.dates import ts
+
 DEFAULT_ORDER = ("modified_on", "fetched_on")
 
 
@@ -66,6 +68,20 @@ def latest_versions(df: DataFrame, key: str, order: Sequence[str] = DEFAULT_ORDE
     return latest.select(F.col(key), "_latest.*")
 
 
+def latest_in_range(df: DataFrame, key: str, after: str | None = None, before: str | None = None,
+                    columns: Sequence[str | Column] | None = None) -> DataFrame:
+    """The latest version of each ``key``, if ``after <= modified_on < before``; a missing bound sets no limit.
+
+    A version from before the range can't be the latest of a record that belongs to it, so the
+    lower bound reaches the scan. The upper one can't: a later version takes the record out.
+    ``columns``, if given, include ``modified_on``.
+    """
+    if after is not None:
+        df = df.where(F.col("modified_on") >= ts(after))
+    latest = latest_versions(df, key, columns=columns)
+    return latest if before is None else latest.where(F.col("modified_on") < ts(before))
+
+
 def comparable(df: DataFrame) -> DataFrame:
     """``df`` with map columns as sorted entry arrays, so rows can be compared and de-duplicated."""
     return df.select(*[

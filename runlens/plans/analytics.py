@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions.dates import local_day, utc_month
 from runlens.operators.messages import latest_messages
-from runlens.operators.runs import ORIGIN_ANSWER, latest_runs
+from runlens.operators.runs import latest_runs, node_groups
 from runlens.plans.run_steps import run_steps_frame
 from runlens.sources.tables import read_table
 
@@ -33,7 +33,10 @@ def _runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _answer_steps(spark: SparkSession, root: str) -> DataFrame:
-    return run_steps_frame(spark, root).where(F.col("origin") == F.lit(ORIGIN_ANSWER))
+    """The answer steps of the run-steps export; they need neither definitions nor an order."""
+    runs = latest_runs(read_table(spark, root, "flow_runs"), [F.col("flow.uuid").alias("flow_uuid"), "path", "values"])
+    steps = node_groups(runs, F.struct("flow_uuid")).where("visits > 0 AND answered")
+    return steps.select("h.flow_uuid", "node", "answer.label", "answer.category", F.col("repeats").alias("mistakes"))
 
 
 def node_mistake_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -139,12 +139,12 @@ def enrol(spark: SparkSession, root: str, recipe: Recipe, date: str = DEFAULT_DA
     if recipe.fields:
         updates = X.field_updates(rows, recipe.fields, _urn(recipe), date if recipe.stamp else None)
         write_outbox(updates, f"{out}/field_updates", X.field_update_payload(updates), "field_update")
-    resolved = resolve_rows(rows, current_contacts(spark, root))
+    resolved = resolve_rows(rows, current_contacts(spark, root, ["phone"]))
     write_table(unresolved(resolved), f"{out}/unresolved")
     matched = resolved.where(F.col("uuid").isNotNull())
 
     rules = cohort_rules()
-    per_target, order = [], []
+    ranks, order = [], []
     for rank, t in enumerate(recipe.targets, start=1):
         target = t.name
         if t.kind == "flow_start":
@@ -153,16 +153,10 @@ def enrol(spark: SparkSession, root: str, recipe: Recipe, date: str = DEFAULT_DA
                 write_table(spark.createDataFrame([(t.name, "unknown_flow")], "name string, reason string"),
                             f"{out}/unresolved_flows")
                 continue
-        chosen = matched if t.rule is None else matched.where(rules[t.rule])
-        per_target.append(chosen.select(F.lit(rank).alias("target_rank"), "row_no", "uuid"))
+        ranks.append(F.when(F.lit(True) if t.rule is None else rules[t.rule], F.lit(rank)))
         order.append((rank, t.kind, target, t.action))
     targets = spark.createDataFrame(order, "target_rank int, kind string, target string, action string")
-    if not per_target:
-        return spark.createDataFrame([], "seq int, kind string, target string, action string, batch_no int, "
-                                         "contacts array<string>")
-    members = per_target[0]
-    for more in per_target[1:]:
-        members = members.unionByName(more)
+    members = matched.select(F.explode(F.array_compact(F.array(*ranks).cast("array<int>"))).alias("target_rank"), "row_no", "uuid")
     cut = batches(members, ["target_rank"], ["row_no", "uuid"], "uuid")
     numbered = sequence_requests(cut, "target_rank")
     requests = numbered.join(F.broadcast(targets), "target_rank").select(
@@ -196,18 +190,13 @@ def move_cohort(spark: SparkSession, root: str, date: str = DEFAULT_DATE) -> Dat
 
 def unresolved_roster_rows(spark: SparkSession, root: str, date: str = DEFAULT_DATE) -> DataFrame:
     """Roster rows of every recipe that match no contact (blank phone or unknown phone)."""
-    contacts = current_contacts(spark, root)
-    parts = []
+    sheet, phone, wanted = F.col("sheet"), F.lit(None).cast("string"), F.lit(False)
     for recipe in RECIPES.values():
-        rows = read_table(spark, root, "roster_sheet").where(F.col("sheet") == F.lit(recipe.sheet))
-        if recipe.filter_date:
-            rows = rows.where(F.col("date") == F.lit(date))
-        rows = rows.withColumn("phone_n", P.normalize_phone("phone", recipe.prefix))
-        parts.append(unresolved(resolve_rows(rows, contacts)))
-    out = parts[0]
-    for more in parts[1:]:
-        out = out.unionByName(more)
-    return out
+        of_recipe = sheet == F.lit(recipe.sheet)
+        phone = F.when(of_recipe, P.normalize_phone("phone", recipe.prefix)).otherwise(phone)
+        wanted = wanted | (of_recipe & (F.col("date") == F.lit(date)) if recipe.filter_date else of_recipe)
+    rows = read_table(spark, root, "roster_sheet").where(wanted).withColumn("phone_n", phone)
+    return unresolved(resolve_rows(rows, current_contacts(spark, root, ["phone"])))
 
 
 def assign_cohorts(spark: SparkSession, root: str, groups: Sequence[str] = (

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from runlens.operators import contacts as C
 from runlens.operators import messages as M
 from runlens.operators.flatten import flatten
+from runlens.operators.runs import latest_runs, run_steps
 from runlens.operators.versions import version_counts
-from runlens.plans.run_steps import run_steps_frame
+from runlens.plans.run_steps import export_runs
 from runlens.session import fresh_dir
 from runlens.sources.csv import publish_csv
+from runlens.sources.sinks import write_table
 from runlens.sources.tables import read_table
 
 # Fixed layout of the contacts export: URNs and groups kept per contact.
@@ -114,27 +116,30 @@ def export_failed_messages(spark: SparkSession, root: str, out: str | None = Non
 
 def flow_runs_frame(spark: SparkSession, root: str, name: str = DEFAULT_FLOW) -> DataFrame:
     flow = C.flow_by_name(read_table(spark, root, "flow_list")).where(F.col("name") == F.lit(name))
-    steps = run_steps_frame(spark, root)
-    return steps.join(F.broadcast(flow.select(F.col("uuid").alias("flow_uuid"))), "flow_uuid",
-                      "left_semi").select(*steps.columns)
+    runs = latest_runs(read_table(spark, root, "flow_runs"))
+    chosen = runs.join(flow.select(F.col("uuid").alias("_flow")), F.col("flow.uuid") == F.col("_flow"), "left_semi")
+    return run_steps(chosen, read_table(spark, root, "flow_defs"), already_latest=True)
 
 
 def export_flow_runs(spark: SparkSession, root: str, name: str = DEFAULT_FLOW,
                      out: str | None = None) -> DataFrame:
-    """Run steps of the flow called ``name`` (newest flow of that name; none if unknown)."""
-    return publish_csv(flow_runs_frame(spark, root, name), _out(spark, "export_flow_runs", out))
+    """Run steps of the flow called ``name`` (the newest of that name), written to ``runs`` under ``out``.
 
+    A name that the catalogue doesn't know gives no steps and is reported in ``unknown_flows`` there.
+    """
+    out = _out(spark, "export_flow_runs", out)
+    write_table(unknown_flow_names(spark, root, [name]), f"{out}/unknown_flows")
+    return publish_csv(flow_runs_frame(spark, root, name), f"{out}/runs")
 
-def unknown_flow_names(spark: SparkSession, root: str, names) -> DataFrame:
-    """The requested flow names that the catalogue does not know, as a report."""
+
+def unknown_flow_names(spark: SparkSession, root: str, names: Sequence[str]) -> DataFrame:
+    """The requested flow names that the catalogue doesn't know."""
     wanted = spark.createDataFrame([(n,) for n in names], "name string")
     return wanted.join(read_table(spark, root, "flow_list").select("name"), "name", "left_anti")
 
 
 def refresh_all(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Refresh every export, flows first, each to its own folder; report row counts."""
-    from runlens.plans.run_steps import export_runs
-
     base = _out(spark, "refresh_all", out)
     flows = export_flows(spark, root, f"{base}/flows")
     runs = export_runs(spark, root, f"{base}/runs")

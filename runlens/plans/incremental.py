@@ -26,7 +26,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType, Times
 from runlens.functions.dates import ts, utc_day
 from runlens.operators.runs import STEP_COLUMNS, HEADER_COLUMNS, latest_runs, run_steps
 from runlens.plans.tables import SLICE_BASE, SLICE_NOW, slice_number
-from runlens.session import fresh_dir
+from runlens.session import fresh_dir, path_exists
 from runlens.sources.schemas import run_steps_schema
 from runlens.sources.sinks import align
 from runlens.sources.tables import read_table
@@ -49,12 +49,6 @@ def _steps(spark: SparkSession, root: str, runs: DataFrame, keep_fetched_on: boo
     return run_steps(runs, read_table(spark, root, "flow_defs"), keep_fetched_on=keep_fetched_on)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 # -- append past the high-water mark ----------------------------------------------------------
 
 MARK_SCHEMA = "load long, mark timestamp"
@@ -134,23 +128,26 @@ def upsert_runs(spark: SparkSession, root: str, cut: str = DEFAULT_CUT, out: str
 
 # -- day-partitioned appends ------------------------------------------------------------------
 
-DAY_SCHEMA = StructType([*run_steps_schema().fields, StructField("day", DateType())])
+DAY_SCHEMA = StructType([*run_steps_schema().fields, StructField("load", LongType()), StructField("day", DateType())])
+#: Most files that a load writes for one day; a busy day is spread over so many tasks.
+DAY_FILES = 8
 
 
-def append_steps(batch: DataFrame, store: str) -> bool:
-    """Append a batch to the day-partitioned history; an empty batch is skipped."""
-    if batch.limit(1).count() == 0:
-        return False
+def append_steps(batch: DataFrame, store: str, load: int) -> None:
+    """Append a batch to the day-partitioned history as load number ``load``; repeating a load replaces it.
+
+    Columns are matched by name. An empty batch leaves an empty folder.
+    """
     rows = align(batch, STEP_ORDER, STEP_TYPES).withColumn("day", utc_day("time"))
-    rows.write.mode("append").partitionBy("day").parquet(store)
-    return True
+    spread = rows.repartition("day", F.pmod(F.xxhash64("id"), F.lit(DAY_FILES)))
+    spread.write.mode("overwrite").partitionBy("day").parquet(f"{store}/load={load}")
 
 
 def append_table(spark: SparkSession, root: str, cut: str = DEFAULT_CUT, out: str | None = None) -> DataFrame:
     store = out or fresh_dir(spark, "append_table")
-    append_steps(_steps(spark, root, landed_before(spark, root, cut)), store)
+    append_steps(_steps(spark, root, landed_before(spark, root, cut)), store, 0)
     batch = _steps(spark, root, landed_since(spark, root, cut))
-    append_steps(batch.select(*reversed(batch.columns)), store)
+    append_steps(batch.select(*reversed(batch.columns)), store, 1)
     return spark.read.schema(DAY_SCHEMA).parquet(store).select(*STEP_ORDER, "day")
 
 
@@ -162,7 +159,7 @@ PROGRESS_SCHEMA = "job long, slice_no long, runs long, versions long"
 
 def _exported_slices(spark: SparkSession, store: str) -> DataFrame:
     """What the last job that wrote each slice found in it."""
-    if not _exists(spark, f"{store}/_progress"):
+    if not path_exists(spark, f"{store}/_progress"):
         return spark.createDataFrame([], PROGRESS_SCHEMA)
     jobs = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{store}/_progress")
     return jobs.groupBy("slice_no").agg(F.max(F.struct("job", "runs", "versions")).alias("last")).select("slice_no", "last.*")

@@ -11,9 +11,9 @@ from runlens.operators.contacts import group_memberships
 from runlens.plans.changes import status_requests
 from runlens.plans.exports import current_contacts
 from runlens.plans.tables import REPORT_TEXT_COLUMNS, created_in_local_day, incomplete
-from runlens.session import fresh_dir
+from runlens.session import fresh_dir, path_exists
 from runlens.sources.csv import publish_csv
-from runlens.sources.schemas import columns
+from runlens.sources.schemas import columns, simple_schema
 from runlens.sources.tables import TABLES, read_table
 
 DEFAULT_DATE = "15/03/2026"
@@ -41,54 +41,64 @@ def worklist_rows(processed: DataFrame, date: str = DEFAULT_DATE) -> DataFrame:
     return rows.select("phone", F.lit(date).alias("date"), *WORKLIST_FIELDS, "contact")
 
 
-def missing_data_worklist(spark: SparkSession, root: str, date: str = DEFAULT_DATE) -> DataFrame:
-    return worklist_rows(read_table(spark, root, "processed_contacts"), date)
+def missing_data_worklist(spark: SparkSession, root: str, date: str = DEFAULT_DATE,
+                          sheet: str | None = None) -> DataFrame:
+    """Append the day's worklist to ``sheet`` (a new one by default) and return the rows appended."""
+    sheet = sheet or fresh_dir(spark, "missing_data_worklist")
+    load = append_to_worklist(sheet, worklist_rows(read_table(spark, root, "processed_contacts"), date))
+    return read_worklist(spark, sheet).where(F.col("load") == load).select(*WORKLIST_COLUMNS)
 
 
-def append_to_worklist(sheet_path: str, batch: DataFrame) -> DataFrame:
-    """Append ``batch`` after the last populated row of the worklist at ``sheet_path``.
+WORKLIST_SCHEMA = simple_schema(
+    ", ".join(["row_no int", *[f"{c} string" for c in WORKLIST_COLUMNS], "load bigint"]))
+
+
+def read_worklist(spark: SparkSession, sheet: str) -> DataFrame:
+    """The whole worklist; ``load`` is the number of the append that brought a row."""
+    return spark.read.schema(WORKLIST_SCHEMA).parquet(sheet)
+
+
+def append_to_worklist(sheet: str, batch: DataFrame, load: int | None = None) -> int:
+    """Append ``batch`` after the last populated row of the worklist at ``sheet``; return the load's number.
 
     The sheet's row 1 is its header, so a new sheet numbers rows from 2. The
-    batch is ordered by contact, then by the other columns; only the current
-    greatest row number is read, and the history is never rewritten.
+    batch is ordered by contact, then by the other columns. Each load has a folder of its
+    own, so giving the number of a load that stopped or is repeated replaces its rows.
     """
     spark = batch.sparkSession
-    try:
-        last = spark.read.parquet(sheet_path).agg(F.max("row_no")).first()[0] or HEADER_ROW
-    except Exception as missing:
-        if "PATH_NOT_FOUND" not in str(missing) and "UNABLE_TO_INFER_SCHEMA" not in str(missing):
-            raise
-        last = HEADER_ROW
+    last = HEADER_ROW
+    if path_exists(spark, sheet):
+        earlier = read_worklist(spark, sheet)
+        if load is None:
+            load = (earlier.agg(F.max("load")).first()[0] or 0) + 1
+        last = earlier.where(F.col("load") < load).agg(F.max("row_no")).first()[0] or HEADER_ROW
+    load = load or 1
     order = ["contact", *[c for c in WORKLIST_COLUMNS if c != "contact"]]
     numbered = positions(batch.withColumn("_sheet", F.lit(1)), ["_sheet"], order)
     rows = numbered.select((F.col("_pos") + F.lit(last)).cast("int").alias("row_no"), *WORKLIST_COLUMNS)
-    rows.write.mode("append").parquet(sheet_path)
-    return spark.read.parquet(sheet_path)
+    rows.write.mode("overwrite").parquet(f"{sheet}/load={load}")
+    return load
 
 
 def append_worklist(spark: SparkSession, root: str, dates=("15/03/2026", "16/03/2026"),
                     out: str | None = None) -> DataFrame:
     """Start a new worklist sheet and append the worklists of ``dates`` in turn."""
-    sheet = f"{out or fresh_dir(spark, 'append_worklist')}/worklist"
+    sheet = out or fresh_dir(spark, "append_worklist")
     processed = read_table(spark, root, "processed_contacts")
-    result = None
-    for date in dates:
-        result = append_to_worklist(sheet, worklist_rows(processed, date))
-    return result.select("row_no", *WORKLIST_COLUMNS)
+    for load, date in enumerate(dates, start=1):
+        append_to_worklist(sheet, worklist_rows(processed, date), load)
+    return read_worklist(spark, sheet).select("row_no", *WORKLIST_COLUMNS)
 
 
 def daily_report(spark: SparkSession, root: str, date: str = DEFAULT_DATE, out: str | None = None) -> DataFrame:
     """Both report tables of one date, written side by side; returns their row counts and paths."""
     base = out or fresh_dir(spark, "daily_report")
     report = field_report(spark, root, date, f"{base}/field_report")
-    worklist = append_to_worklist(f"{base}/worklist", missing_data_worklist(spark, root, date))
-    parts = [("field_report", report, f"{base}/field_report"), ("worklist", worklist, f"{base}/worklist")]
-    out_df = None
-    for name, df, path in parts:
-        one = df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows", F.lit(path).alias("path"))
-        out_df = one if out_df is None else out_df.unionByName(one)
-    return out_df
+    worklist = missing_data_worklist(spark, root, date, f"{base}/worklist")
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(name).alias("table_name"), "rows", F.lit(f"{base}/{name}").alias("path"))
+        for name, df in [("field_report", report), ("worklist", worklist)]]
+    return counts[0].unionByName(counts[1])
 
 
 def load_summary(spark: SparkSession, root: str) -> DataFrame:

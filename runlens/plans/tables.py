@@ -18,6 +18,7 @@ from runlens.functions import text as T
 from runlens.operators import contacts as C
 from runlens.operators import messages as M
 from runlens.operators.runs import latest_runs
+from runlens.operators.versions import latest_in_range
 from runlens.plans.exports import current_contacts, current_messages
 from runlens.sources.tables import read_table
 
@@ -94,18 +95,9 @@ def filter_entry_date(spark: SparkSession, root: str, date: str = DEFAULT_DATE)
     return _roster(spark, root).where(F.col("date") == F.lit(date)).select("row_no", "sheet", "date")
 
 
-def runs_in_range(runs: DataFrame, after: str | None, before: str | None, column: str = "modified_on") -> DataFrame:
-    """Rows with ``after <= column < before``; a missing bound is unbounded."""
-    if after is not None:
-        runs = runs.where(F.col(column) >= D.ts(after))
-    if before is not None:
-        runs = runs.where(F.col(column) < D.ts(before))
-    return runs
-
-
 def filter_time_range(spark: SparkSession, root: str, after: str | None = "2026-03-01T00:00:00Z",
                       before: str | None = "2026-04-01T00:00:00Z") -> DataFrame:
-    return runs_in_range(_runs(spark, root), after, before).select("id", "modified_on")
+    return latest_in_range(read_table(spark, root, "flow_runs"), "id", after, before, ["modified_on"])
 
 
 def filter_attributes(spark: SparkSession, root: str, folder: str | None = "failed",
@@ -124,7 +116,7 @@ def created_in_local_day(rows: DataFrame, date: str, column: str = "contact_crea
     Unreadable text is dropped; instants are compared, not text.
     """
     start, end = D.local_day_bounds(date)
-    instant = F.col(column).try_cast("timestamp")
+    instant = D.parse_instant(column)
     return rows.where((instant > start) & (instant < end))
 
 

@@ -63,3 +63,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/runlens/{job}/{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on whatever storage it names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)

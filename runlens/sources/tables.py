@@ -25,16 +25,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema."""
     return spark.read.schema(schema(name)).parquet(table_path(root, name))
-
-
-class Landed:
-    """Lazy access to the landed tables under one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLES:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)

@@ -4,15 +4,14 @@ A store is a folder of batches, ``<store>/batch=<n>/``. Each load writes its
 rows as a new batch, overwriting only its own folder, so replaying a load
 rewrites the same files and changes nothing. Reading resolves the current
 state: per key, the rows of the newest version (greatest version columns,
-then greatest batch) win. There is no MERGE and history is never rewritten;
-:func:`compact` folds the current state into a single base batch.
+then greatest batch) win. There is no MERGE and history is never rewritten.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -24,32 +23,19 @@ def write_batch(df: DataFrame, store: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{store.rstrip('/')}/{BATCH_COL}={int(batch_id)}")
 
 
+def read_batches(spark: SparkSession, store: str, schema: StructType, up_to: int | None = None) -> DataFrame:
+    """Rows of all batches, or of those up to number ``up_to``, with the number as ``batch``."""
+    rows = spark.read.schema(StructType([*schema.fields, StructField(BATCH_COL, LongType())])).parquet(store)
+    return rows if up_to is None else rows.where(F.col(BATCH_COL) <= up_to)
+
+
 def read_current(spark: SparkSession, store: str, schema: StructType, key: str,
                  version: Sequence[str]) -> DataFrame:
-    """Rows of the newest version of each ``key`` (version columns, then batch number)."""
-    full = StructType([*schema.fields, StructField(BATCH_COL, LongType())])
-    rows = spark.read.schema(full).parquet(store)
-    rank = F.struct(*[F.col(c) for c in version], F.col(BATCH_COL))
-    newest = F.max(rank).over(Window.partitionBy(key))
-    ranked = rows.withColumn("_rank", rank).withColumn("_newest", newest)
-    return ranked.where(F.col("_rank") == F.col("_newest")).drop("_rank", "_newest", BATCH_COL)
-
-
-def next_batch_id(spark: SparkSession, store: str) -> int:
-    """One more than the greatest batch number present (0 for a new store)."""
-    try:
-        listing = spark.read.format("binaryFile").load(store).select("path")
-    except Exception as missing:
-        if "PATH_NOT_FOUND" in str(missing):
-            return 0
-        raise
-    found = listing.select(F.regexp_extract("path", rf"/{BATCH_COL}=(\d+)/", 1).cast("long").alias("b"))
-    top = found.agg(F.max("b")).first()[0]
-    return 0 if top is None else int(top) + 1
-
-
-def compact(spark: SparkSession, store: str, target: str, schema: StructType, key: str,
-            version: Sequence[str]) -> str:
-    """Write the current state of ``store`` as batch 0 of a new store at ``target``."""
-    write_batch(read_current(spark, store, schema, key, version), target, 0)
-    return target
+    """Rows of the newest version of each ``key`` (version columns, then batch number).
+
+    The newest version is found from the version columns alone, combined before the shuffle.
+    """
+    rows = read_batches(spark, store, schema)
+    rank = F.struct(*version, BATCH_COL)
+    newest = rows.groupBy(F.col(key).alias("_key")).agg(F.max(rank).alias("_newest"))
+    return rows.join(newest, F.col(key).eqNullSafe(F.col("_key")) & (rank == F.col("_newest")), "left_semi").drop(BATCH_COL)

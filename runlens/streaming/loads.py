@@ -30,7 +30,7 @@ from runlens.plans.analytics import daily_activity
 from runlens.plans.incremental import current_steps, merge_runs
 from runlens.sources.schemas import schema, simple_schema
 from runlens.sources.tables import read_table
-from runlens.sources.versioned import read_current, write_batch
+from runlens.sources.versioned import BATCH_COL, read_batches, read_current, write_batch
 
 VERSION = ("modified_on", "fetched_on")
 
@@ -78,8 +78,7 @@ def stream_messages(spark: SparkSession, landing: str, store: str, checkpoint: s
     """Keep the current, scrubbed message table from landed message versions."""
 
     def process(batch: DataFrame, epoch: int) -> None:
-        latest = latest_messages(batch)
-        write_batch(message_rows(latest).join(latest.select("id", "fetched_on"), "id"), store, epoch)
+        write_batch(message_rows(latest_messages(batch), also=["fetched_on"]), store, epoch)
 
     catch_up(landed_stream(spark, landing, "msg_records", files_per_batch), process, checkpoint)
     return read_current(spark, store, MESSAGE_STORE_SCHEMA, "id", VERSION).drop("fetched_on")
@@ -108,41 +107,45 @@ def stream_contacts_snapshot(spark: SparkSession, landing: str, store: str, chec
 RUN_STATE_SCHEMA = simple_schema(
     "id bigint, day date, flow_uuid string, contact_uuid string, responded boolean, exit_type string, "
     "modified_on timestamp, fetched_on timestamp")
+ACTIVITY_SCHEMA = simple_schema(
+    "day date, flow_uuid string, runs bigint, completed bigint, responded bigint, contacts bigint")
 
 
-def stream_flow_daily_activity(spark: SparkSession, landing: str, state: str, activity: str, checkpoint: str,
-                               files_per_batch: int | None = None) -> DataFrame:
-    """Maintain runs per local day and flow as run versions land, late ones included.
+def update_daily_activity(batch: DataFrame, state: str, activity: str, epoch: int) -> None:
+    """Store the run versions of one micro-batch and recount the days they touch.
 
-    Each micro-batch stores the new run versions, then recomputes only the
-    days it touched (the days of the new versions and of the versions they
-    replace) from the current run state, overwriting those day partitions.
+    A day is touched when a run starts on it in a new version, or did so in the version that
+    this one replaces. Both stores hold one folder per batch, and only folders up to this one
+    are read, so a batch that is replayed, wherever it stopped, writes the same again. A touched
+    day that has lost all its runs gets a row without runs, which hides its earlier counts.
     """
+    spark = batch.sparkSession
+    runs = latest_runs(batch, [
+        local_day("created_on").alias("day"), F.col("flow.uuid").alias("flow_uuid"),
+        F.col("contact.uuid").alias("contact_uuid"), "responded", "exit_type", "modified_on", "fetched_on"])
+    write_batch(runs, state, epoch)
+    versions = read_batches(spark, state, RUN_STATE_SCHEMA, epoch)
+    new = versions.where(F.col(BATCH_COL) == epoch).select("id")
+    touched = versions.join(new, "id", "left_semi").select("day").distinct()
+    # Only runs that were ever counted on a touched day can count there now.
+    concerned = versions.join(touched, "day", "left_semi").select("id").distinct()
+    current = latest_versions(versions.join(concerned, "id", "left_semi"), "id", (*VERSION, BATCH_COL))
+    counts = daily_activity(current.join(touched, "day", "left_semi"))
+    emptied = touched.join(counts, "day", "left_anti").withColumn("runs", F.lit(0).cast("bigint"))
+    write_batch(counts.unionByName(emptied, allowMissingColumns=True), activity, epoch)
+
+
+def stream_flow_daily_activity(spark: SparkSession, landing: str, state: str, activity: str, checkpoint: str,
+                               files_per_batch: int | None = None) -> DataFrame:
+    """Maintain runs per local day and flow as run versions land, late ones included."""
 
     def process(batch: DataFrame, epoch: int) -> None:
-        runs = latest_runs(batch).select(
-            "id", local_day("created_on").alias("day"), F.col("flow.uuid").alias("flow_uuid"),
-            F.col("contact.uuid").alias("contact_uuid"), "responded", "exit_type", "modified_on", "fetched_on")
-        touched = runs.select("id", "day")
-        if epoch > 0 or _has_state(spark, state):
-            before = read_current(spark, state, RUN_STATE_SCHEMA, "id", VERSION)
-            touched = touched.unionByName(before.join(runs.select("id"), "id", "left_semi").select("id", "day"))
-        days = [r.day for r in touched.select("day").distinct().collect()]
-        write_batch(runs, state, epoch)
-        if not days:
-            return
-        current = read_current(spark, state, RUN_STATE_SCHEMA, "id", VERSION).where(F.col("day").isin(days))
-        (daily_activity(current).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(activity))
+        update_daily_activity(batch, state, activity, epoch)
 
     catch_up(landed_stream(spark, landing, "flow_runs", files_per_batch), process, checkpoint)
-    out_schema = simple_schema("flow_uuid string, runs bigint, completed bigint, responded bigint, "
-                                    "contacts bigint, day date")
-    return spark.read.schema(out_schema).parquet(activity).select(
-        "day", "flow_uuid", "runs", "completed", "responded", "contacts")
+    return current_daily_activity(spark, activity)
 
 
-def _has_state(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+def current_daily_activity(spark: SparkSession, activity: str) -> DataFrame:
+    """The counts of each day from the last batch that touched it."""
+    return read_current(spark, activity, ACTIVITY_SCHEMA, "day", ()).where("runs > 0")
