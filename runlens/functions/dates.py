@@ -52,6 +52,14 @@ def utc_day(c) -> Column:
     return local_day(c, 0)
 
 
+def instant_text(c) -> Column:
+    """ISO-8601 text in UTC with six fractional digits."""
+    rest = F.pmod(micros(c), F.lit(MICROS_PER_DAY))
+    second = F.floor(rest / 1_000_000)
+    return F.concat(F.date_format(utc_day(c), "yyyy-MM-dd"), F.format_string(
+        "T%02d:%02d:%02d.%06dZ", F.floor(second / 3600), F.floor(second / 60) % 60, second % 60, rest % 1_000_000))
+
+
 def utc_month(c) -> Column:
     """'YYYY-MM' of the instant in UTC."""
     return F.date_format(utc_day(c), "yyyy-MM")

@@ -8,11 +8,12 @@ sketch; step-time quantiles use Spark's streaming quantile summary.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.dates import local_day, utc_month
-from runlens.operators.messages import latest_messages
+from runlens.functions.dates import MICROS_PER_DAY, local_day, seconds_between, utc_month
+from runlens.operators.contacts import latest_contacts
+from runlens.operators.messages import FAILURE_STATUSES, latest_messages
 from runlens.operators.runs import latest_runs, node_groups
 from runlens.plans.run_steps import run_steps_frame
 from runlens.sources.tables import read_table
@@ -133,3 +134,78 @@ def contact_activity(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("completed_runs", zero).alias("completed_runs"),
         F.coalesce("msgs_in", zero).alias("msgs_in"), F.coalesce("msgs_out", zero).alias("msgs_out"),
         F.greatest("last_run", "last_msg").alias("last_activity"))
+
+
+def flow_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per flow, the share of its runs that reached each node of its newest definition, in definition order."""
+    flows = read_table(spark, root, "flow_defs").select(
+        "fetched_on", "flow_uuid", F.posexplode("flows").alias("pos", "flow"))
+    newest = flows.groupBy(F.col("flow.metadata.uuid").alias("flow_uuid")).agg(F.max_by(
+        "flow.action_sets.uuid", F.struct("fetched_on", "flow_uuid", "pos")).alias("nodes"))
+    listed = newest.select("flow_uuid", F.posexplode(F.array_distinct(F.array_compact("nodes"))).alias("pos", "node"))
+    runs = latest_runs(read_table(spark, root, "flow_runs"), [
+        F.col("flow.uuid").alias("flow_uuid"), F.array_distinct(F.array_compact("path.node")).alias("nodes")])
+    # The null entry counts the run itself.
+    counts = runs.select("flow_uuid", F.explode(F.array_append("nodes", F.lit(None))).alias("node")).groupBy(
+        "flow_uuid", "node").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.where(F.col("node").isNull()).select("flow_uuid", F.col("n").alias("runs"))
+    reached = counts.where(F.col("node").isNotNull()).withColumnRenamed("n", "reached")
+    none = F.lit(0).cast("bigint")
+    return listed.join(total, "flow_uuid", "left").join(reached, ["flow_uuid", "node"], "left").select(
+        "flow_uuid", (F.col("pos") + 1).cast("int").alias("position"), "node", F.coalesce("runs", none).alias("runs"),
+        F.coalesce("reached", none).alias("reached"), (F.coalesce("reached", none) / F.col("runs")).alias("share"))
+
+
+def failed_message_retries(spark: SparkSession, root: str) -> DataFrame:
+    """Failures per contact and local day, and how long it took until the contact got a message again."""
+    messages = latest_messages(read_table(spark, root, "msg_records"), [
+        F.col("contact.uuid").alias("contact_uuid"), "status", "created_on", local_day("created_on").alias("day")])
+    messages = messages.where(F.col("contact_uuid").isNotNull())
+    failed, delivered = F.col("status").isin(*FAILURE_STATUSES), F.col("status") == "delivered"
+    days = messages.where(failed | delivered).groupBy("contact_uuid", "day").agg(
+        F.count_if(failed).alias("failed"), F.max(F.when(failed, F.col("created_on"))).alias("last_failed_on"),
+        F.min(F.when(delivered, F.col("created_on"))).alias("first_delivered"))
+    # Days are few for each contact, however many messages it has.
+    later = Window.partitionBy("contact_uuid").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    failures = days.withColumn("next_day", F.min("first_delivered").over(later)).where("failed > 0").drop("first_delivered")
+    same_day = messages.where(delivered).join(failures.select("contact_uuid", "day", "last_failed_on"), [
+        "contact_uuid", "day"]).where("created_on > last_failed_on").groupBy("contact_uuid", "day").agg(
+        F.min("created_on").alias("that_day"))
+    found = failures.join(same_day, ["contact_uuid", "day"], "left").withColumn(
+        "next_delivered_on", F.coalesce("that_day", "next_day"))
+    return found.select("contact_uuid", "day", "failed", "last_failed_on", "next_delivered_on",
+                        seconds_between("last_failed_on", "next_delivered_on").alias("seconds_to_delivery"))
+
+
+def latest_survey_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Each contact's latest answer to every question of every flow, and how many runs answered it."""
+    runs = latest_runs(read_table(spark, root, "flow_runs"), [
+        F.col("contact.uuid").alias("contact_uuid"), F.col("flow.uuid").alias("flow_uuid"), "values"])
+    answers = runs.select("id", "contact_uuid", "flow_uuid", F.explode("values").alias("label", "answer"))
+    return answers.where(F.col("answer.value").isNotNull()).groupBy("contact_uuid", "flow_uuid", "label").agg(
+        F.max_by("answer", F.struct("answer.time", "id")).alias("last"), F.count(F.lit(1)).alias("answers")).select(
+        "contact_uuid", "flow_uuid", "label", F.col("last.time").alias("answered_on"), "last.value", "last.category", "answers")
+
+
+def arm_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per treatment arm and week after joining, how many of its contacts wrote back.
+
+    A week counts for a contact when the messages cover all of it.
+    """
+    messages = latest_messages(read_table(spark, root, "msg_records"), [
+        F.col("contact.uuid").alias("uuid"), "direction", F.unix_micros("created_on").alias("at")])
+    first, last = messages.agg(F.min("at"), F.max("at")).first()
+    week = F.lit(7 * MICROS_PER_DAY)
+    contacts = latest_contacts(read_table(spark, root, "contact_records"), [
+        F.try_element_at("fields", F.lit("ext_cl_treatmentarm")).alias("arm"), F.unix_micros("created_on").alias("joined")])
+    spans = contacts.where(F.col("arm").isin("1", "2", "3")).select(
+        "uuid", "arm", "joined", F.greatest(F.ceil((F.lit(first) - F.col("joined")) / week), F.lit(0)).alias("from_week"),
+        (F.floor((F.lit(last) - F.col("joined")) / week) - 1).alias("to_week")).where("from_week <= to_week")
+    observed = spans.groupBy("arm", "from_week", "to_week").agg(F.count(F.lit(1)).alias("n")).select(
+        "arm", F.explode(F.sequence("from_week", "to_week")).alias("week"), "n").groupBy("arm", "week").agg(
+        F.sum("n").alias("contacts"))
+    wrote = messages.where("direction = 'in'").join(spans, "uuid").withColumn(
+        "week", F.floor((F.col("at") - F.col("joined")) / week)).where("week BETWEEN from_week AND to_week")
+    active = wrote.select("uuid", "arm", "week").distinct().groupBy("arm", "week").agg(F.count(F.lit(1)).alias("active"))
+    return observed.join(active, ["arm", "week"], "left").fillna(0, ["active"]).select(
+        "arm", F.col("week").cast("int").alias("week"), "contacts", "active", (F.col("active") / F.col("contacts")).alias("share"))

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from runlens.operators import contacts as C
 from runlens.operators import messages as M
-from runlens.operators.flatten import flatten
+from runlens.operators.flatten import flat_cells, flatten
 from runlens.operators.runs import latest_runs, run_steps
-from runlens.operators.versions import version_counts
+from runlens.operators.versions import latest_in_range, version_counts
 from runlens.plans.run_steps import export_runs
 from runlens.session import fresh_dir
 from runlens.sources.csv import publish_csv
@@ -61,15 +61,16 @@ def field_keys(spark: SparkSession, root: str) -> list[str]:
     return sorted(keys, key=lambda k: (rank.get(k, len(rank)), k))
 
 
-def contacts_frame(spark: SparkSession, root: str) -> DataFrame:
-    contacts = current_contacts(spark, root).drop("fetched_on")
+def contacts_frame(spark: SparkSession, root: str, after: str | None = None, before: str | None = None) -> DataFrame:
+    contacts = latest_in_range(read_table(spark, root, "contact_records"), "uuid", after, before).drop("fetched_on")
     return flatten(contacts, widths={"urns": CONTACT_URNS, "groups": CONTACT_GROUPS},
                    keys={"fields": field_keys(spark, root)})
 
 
-def export_contacts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def export_contacts(spark: SparkSession, root: str, out: str | None = None, after: str | None = None,
+                    before: str | None = None) -> DataFrame:
     """Current contacts as one wide table: URNs, groups and every catalogued field."""
-    return publish_csv(contacts_frame(spark, root), _out(spark, "export_contacts", out))
+    return publish_csv(contacts_frame(spark, root, after, before), _out(spark, "export_contacts", out))
 
 
 def export_fields(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -93,13 +94,42 @@ def export_groups(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return publish_csv(groups, _out(spark, "export_groups", out))
 
 
-def messages_frame(spark: SparkSession, root: str) -> DataFrame:
-    return M.message_rows(current_messages(spark, root))
+def messages_frame(spark: SparkSession, root: str, after: str | None = None, before: str | None = None,
+                   folder: str | None = None, statuses: Sequence[str] | None = None) -> DataFrame:
+    latest = latest_in_range(read_table(spark, root, "msg_records"), "id", after, before)
+    return M.message_rows(M.select_messages(latest, folder, statuses))
 
 
-def export_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def export_messages(spark: SparkSession, root: str, out: str | None = None, after: str | None = None,
+                    before: str | None = None, folder: str | None = None,
+                    statuses: Sequence[str] | None = None) -> DataFrame:
     """Current messages, flattened, text scrubbed of delimiters and CR LF pairs."""
-    return publish_csv(messages_frame(spark, root), _out(spark, "export_messages", out))
+    return publish_csv(messages_frame(spark, root, after, before, folder, statuses), _out(spark, "export_messages", out))
+
+
+def export_time_range(spark: SparkSession, root: str, after: str | None = "2026-03-01T00:00:00Z",
+                      before: str | None = "2026-04-01T00:00:00Z", folder: str | None = INBOX_FOLDER,
+                      statuses: Sequence[str] | None = None, out: str | None = None) -> DataFrame:
+    """Export the runs, contacts and messages last modified in a range; return each record with its number of rows.
+
+    A record belongs to the range that holds its latest version, so adjoining ranges share none.
+    """
+    out = _out(spark, "export_time_range", out)
+    runs = export_runs(spark, root, f"{out}/runs", after=after, before=before)
+    contacts = export_contacts(spark, root, f"{out}/contacts", after, before)
+    messages = export_messages(spark, root, f"{out}/messages", after, before, folder, statuses)
+    counts = [df.groupBy(F.lit(name).alias("export"), F.col(key).cast("string").alias("record"), "modified_on").agg(
+        F.count(F.lit(1)).alias("rows")) for name, df, key in [
+            ("runs", runs, "id"), ("contacts", contacts, "uuid"), ("messages", messages, "id")]]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+def flatten_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the current runs as a flat table with a column for every name in the data; return its filled cells."""
+    out = _out(spark, "flatten_records", out)
+    latest = write_table(latest_runs(read_table(spark, root, "flow_runs")).drop("fetched_on"), f"{out}/nested")
+    write_table(flatten(latest), f"{out}/flat")
+    return flat_cells(latest, "id")
 
 
 def failed_messages_frame(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
 
@@ -222,3 +222,27 @@ def catch_up_runs_by_day(spark: SparkSession, root: str, out: str | None = None)
     store = out or fresh_dir(spark, "catch_up_runs_by_day")
     catch_up(spark, root, store)
     return exported_steps(spark, store)
+
+
+# -- history in time order --------------------------------------------------------------------
+
+def sort_by_time(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the run-steps history in time order and return each row's position in it.
+
+    Every file covers a range of times of its own, so that a filter on time skips the others.
+    Positions follow from the order of files and of rows in them, without another shuffle.
+    """
+    out = out or fresh_dir(spark, "sort_by_time")
+    order = ["time", "id", "order"]
+    steps = _steps(spark, root, read_table(spark, root, "flow_runs"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    steps.repartitionByRange(parts, *order).sortWithinPartitions(*order).write.mode("overwrite").option(
+        "maxRecordsPerFile", 0).parquet(out)
+    rows = spark.read.schema(run_steps_schema()).parquet(out).select(
+        "id", "node", "time", F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int").alias("part"),
+        F.col("_metadata.row_index").alias("row"))
+    # One row for each file.
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("part").agg(F.count(F.lit(1)).alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return rows.join(F.broadcast(files), "part").select((F.col("before") + F.col("row") + 1).alias("position"), "id", "node", "time")

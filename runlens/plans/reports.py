@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runlens.functions import dates as D
 from runlens.functions.text import fold_accents
 from runlens.operators.batching import positions
 from runlens.operators.contacts import group_memberships
@@ -101,6 +102,33 @@ def daily_report(spark: SparkSession, root: str, date: str = DEFAULT_DATE, out:
     return counts[0].unionByName(counts[1])
 
 
+def close_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Worklist items of all days with the dates that follow-up visits supplied since, and when they closed."""
+    created = D.parse_instant("contact_created_on")
+    items = incomplete(read_table(spark, root, "processed_contacts")).withColumn("date", D.local_day(created)).where(
+        # As in the worklist, the instant at which a day begins belongs to none.
+        created > F.timestamp_micros(F.unix_date("date").cast("bigint") * D.MICROS_PER_DAY + 6 * D.MICROS_PER_HOUR))
+    items = items.groupBy("contact", "date").agg(
+        F.bool_or(F.coalesce(F.col("has_duedate") == "0", F.lit(False))).alias("lacks_duedate"),
+        F.bool_or(F.coalesce(F.col("has_apptdate") == "0", F.lit(False))).alias("lacks_apptdate"))
+    visits = read_table(spark, root, "followup_visits").select(
+        F.trim("contact").alias("_contact"), D.parse_dmy(F.trim("date")).alias("visited"), "visit_no",
+        D.parse_dmy(F.trim("rp_duedate")).alias("due"), D.parse_dmy(F.trim("rp_apptdate")).alias("appt")).where(
+        "_contact != '' AND visited IS NOT NULL AND (due IS NOT NULL OR appt IS NOT NULL)")
+    matched = items.join(visits, (F.trim("contact") == F.col("_contact")) & (F.col("date") <= F.col("visited")), "left")
+
+    def supplied(cell: str, lacks: str) -> list:
+        counts = F.col(lacks) & F.col(cell).isNotNull()
+        return [F.max_by(cell, F.when(counts, F.struct("visited", "visit_no"))).alias(f"rp_{cell}date"),
+                F.min(F.when(counts, F.col("visited"))).alias(f"{cell}_on")]
+
+    found = matched.groupBy("contact", "date", "lacks_duedate", "lacks_apptdate").agg(
+        *supplied("due", "lacks_duedate"), *supplied("appt", "lacks_apptdate"))
+    is_open = (F.col("lacks_duedate") & F.col("due_on").isNull()) | (F.col("lacks_apptdate") & F.col("appt_on").isNull())
+    return found.select("contact", "date", "lacks_duedate", "lacks_apptdate", "rp_duedate", "rp_apptdate",
+                        F.when(~is_open, F.greatest("due_on", "appt_on")).alias("closed_on"))
+
+
 def load_summary(spark: SparkSession, root: str) -> DataFrame:
     """True counts: rows and distinct first-column values per table, group members, requests."""
     parts = []

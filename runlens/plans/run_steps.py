@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.operators import runs as R
+from runlens.operators.versions import latest_in_range
 from runlens.session import fresh_dir
 from runlens.sources.csv import read_csv, write_csv
 from runlens.sources.schemas import run_steps_schema
@@ -26,21 +27,21 @@ def _defs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_steps_frame(spark: SparkSession, root: str, language: str = "spa",
-                    keep_unknown_flows: bool = False) -> DataFrame:
+                    keep_unknown_flows: bool = False, after: str | None = None, before: str | None = None) -> DataFrame:
     """The run-steps table computed from the landed runs, not yet written."""
-    return R.run_steps(read_table(spark, root, "flow_runs"), _defs(spark, root), language,
-                       keep_unknown_flows)
+    latest = latest_in_range(read_table(spark, root, "flow_runs"), "id", after, before)
+    return R.run_steps(latest, _defs(spark, root), language, keep_unknown_flows, already_latest=True)
 
 
 def export_runs(spark: SparkSession, root: str, out: str | None = None, language: str = "spa",
-                keep_unknown_flows: bool = False) -> DataFrame:
+                keep_unknown_flows: bool = False, after: str | None = None, before: str | None = None) -> DataFrame:
     """Nested runs to ordered, labelled steps with mistake counts and durations.
 
     Writes the steps as UTF-8 CSV with a header to ``out`` and returns the
-    table read back from it.
+    table read back from it. ``after`` and ``before`` restrict it to runs last modified between them.
     """
     out = out or fresh_dir(spark, "export_runs")
-    write_csv(run_steps_frame(spark, root, language, keep_unknown_flows), out)
+    write_csv(run_steps_frame(spark, root, language, keep_unknown_flows, after, before), out)
     return read_csv(spark, out, run_steps_schema())
 
 

@@ -58,6 +58,9 @@ DDL = {
         "fields_rp_ispregnant string, fields_rp_isaux_decl string, fields_rp_isvocal_decl string, "
         "fields_rp_duedate string, fields_rp_apptdate string"
     ),
+    "followup_visits": (
+        "visit_no bigint, contact string, date string, rp_duedate string, rp_apptdate string, notes string"
+    ),
     "report_sheets": (
         "row_no bigint, region string, clues string, cap_mialta_started string, "
         "cap_miprueba_started string, iniciales string, cap_connect_pbs_resolved string, "
