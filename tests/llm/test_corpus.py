@@ -204,6 +204,20 @@ def test_page_text(spark):
     assert page_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_broken_markup_is_read_to_the_end():
+    read = lambda html: [text for _, text in page_text.Blocks(html).found]
+    assert read("<p>One<![x[ two]>three<![if IE]>four<p>five<a href='") == ["Onethreefour", "five"]
+    assert read("a < b <!-- c") == ["a < b"]
+    for part in ("<p ", "<a href='", "<!--", "<![", "</", "<?", "<", "&"):
+        read(part * 20_000)
+
+
+def test_url_features(spark):
+    urls = spark.createDataFrame([(1, "https://a.b.example/x/page1.html?q=1&r=2")], "page_id long, url string")
+    row = url_filter.with_parts(urls).withColumn("_url", urls.url).withColumns(url_filter._features()).first()
+    assert (row._labels, row._depth, row._parameters, row._file, row._secure) == (2, 2, 2, 1, 1)
+
+
 def test_url_filter(spark):
     rules = {"net/": "block", "example.net/en/": "allow", "com/": "allow"}
     urls = ["http://A.example.net/en/1?x", "https://b.net/de/", None, "no url", "http://net", "http://c.org/de/9#a"]
