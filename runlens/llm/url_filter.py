@@ -48,11 +48,11 @@ def _features() -> dict[str, Column]:
     share = lambda c: (F.length("_url") - F.length(F.replace("_url", c))) / F.length("_url")
     return {
         "_length": F.length("_url"), "_host_length": F.length("host"), "_path_length": F.length("path"),
-        "_labels": F.regexp_count("host", F.lit(r"\\.")), "_depth": F.regexp_count("path", F.lit("/[^/]")),
+        "_labels": F.regexp_count("host", F.lit(r"\.")), "_depth": F.regexp_count("path", F.lit("/[^/]")),
         "_digits": _share("[0-9]"), "_marks": _share("[^0-9A-Za-z]"),
         "_parameters": F.regexp_count("_url", F.lit("[?&][^=&#]*=")),
         "_fragment": F.contains("_url", F.lit("#")).cast("int"), "_secure": F.startswith("_url", F.lit("https:")).cast("int"),
-        "_file": F.rlike("path", F.lit(r"\\.[A-Za-z0-9]{1,5}$")).cast("int"),
+        "_file": F.rlike("path", F.lit(r"\.[A-Za-z0-9]{1,5}$")).cast("int"),
         "_entropy": F.aggregate(F.array_distinct(letters), F.lit(0.0), lambda e, c: e - share(c) * F.log2(share(c))),
     }
 
