@@ -35,7 +35,7 @@ from runlens.llm.stored import stored
 from runlens.llm.words import mixed, word_blocks
 
 #: Tokens that a bucket holds on average, and that a task packs at once.
-BUCKET, AT_ONCE = 3_000_000, 1_000_000
+BUCKET, AT_ONCE = 2_000_000, 1_000_000
 #: A token in more than this part of all documents isn't counted in a bucket; at most so many are listed.
 FREQUENT, LISTED = 0.002, 100_000
 #: Orders under which a pair must share a prefix token.
@@ -165,13 +165,15 @@ def linkable(docs: DataFrame, described: DataFrame, words: int, percent: int) ->
         bucket = table["bucket"][0].as_py()
         classes, sizes, tokens, counts = _unpack(table)
         if bucket < buckets:
+            del counts
             order = np.lexsort((classes, tokens))
-            classes, sizes, tokens = classes[order], sizes[order], tokens[order]
+            classes, tokens = classes[order], tokens[order]
             once = np.ones(len(order), bool)
             once[1:] = (tokens[1:] != tokens[:-1]) | (classes[1:] != classes[:-1])
-            classes, sizes, tokens = classes[once], sizes[once], tokens[once]
-            _, which, times = np.unique(tokens, return_inverse=True, return_counts=True)
-            counts = times[which].astype(np.int32)
+            classes, sizes, tokens = classes[once], sizes[order[once]], tokens[once]
+            begins = np.append(np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1])), len(tokens))
+            times = np.diff(begins).astype(np.int32)
+            counts = np.repeat(times, times)
             shared = counts > 1
             classes, sizes, tokens, counts = classes[shared], sizes[shared], tokens[shared], counts[shared]
         return pa.Table.from_batches([_pack(classes % buckets, classes, sizes, tokens, counts)])

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from runlens.llm.words import SPACE, mixed, word_blocks
 
@@ -168,9 +169,17 @@ def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(classifier.score(features(batch.column("text"))))], ["row", "score"])
+            scores = pa.array(classifier.score(features(batch.column("text"))))
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, "score"])
 
     kept = docs.drop("score")
-    rows = kept.select(F.struct("*").alias("row"), F.col("text"))
-    return rows.mapInArrow(run, f"row {kept.schema.simpleString()}, score double").select("row.*", "score")
+    return kept.mapInArrow(run, StructType([*kept.schema.fields, StructField("score", DoubleType())]))
+
+
+def keep_good(docs: DataFrame, classifier: Classifier, least: float) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``text`` scores ``least`` or more."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(classifier.score(features(batch.column("text"))) >= least))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -170,6 +170,11 @@ def test_quality_is_learnt_from_good_examples_alone(spark, empty):
     assert len(scores) == 802 and all(0 <= s <= 1 for s in scores.values())
     right = [(scores[i] >= 0.7) == (i < 600) for i in range(200, 800)]
     assert sum(right) > 0.97 * len(right)
+    named = docs.selectExpr("text", "'x' AS score", "doc_id")
+    kept = quality.keep_good(named, model, 0.7)
+    assert kept.columns == named.columns and {r.score for r in kept.collect()} == {"x"}
+    assert {r.doc_id for r in kept.collect()} == {i for i, s in scores.items() if s >= 0.7}
+    assert quality.keep_good(named.limit(0), model, 0.7).count() == 0
     untrained = quality.train(empty, empty, empty)
     assert {r.score > 0.7 for r in quality.score(docs, untrained).collect()} == {True}
 
