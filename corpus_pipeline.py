@@ -20,8 +20,7 @@ from runlens.llm.stored import stored
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    rows = docs.select(F.struct("*").alias("document"), "text")
-    return quality.score(rows, quality_classifier(docs, sf_dir)).where(F.col("score") >= GOOD).select("document.*")
+    return quality.keep_good(docs, quality_classifier(docs, sf_dir), GOOD)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
