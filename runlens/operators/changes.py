@@ -25,7 +25,7 @@ def _fields_map(fields: Sequence[str] | Mapping[str, str]) -> Column:
 
 
 def field_updates(rows: DataFrame, fields: Sequence[str] | Mapping[str, str], urn: str | Column,
-                  stamp: str | None = None, key: str = "row_no") -> DataFrame:
+                  stamp: str | Column | None = None, key: str = "row_no") -> DataFrame:
     """One update request per row: ``urns`` = [urn] and the non-blank ``fields``.
 
     Cells that are null or '' are skipped ('0' and ' ' are kept). A row with
@@ -34,11 +34,11 @@ def field_updates(rows: DataFrame, fields: Sequence[str] | Mapping[str, str], ur
     """
     urn_col = F.col(urn) if isinstance(urn, str) else urn
     present = F.map_filter(_fields_map(fields), lambda k, v: v.isNotNull() & (v != F.lit("")))
-    requests = rows.select(F.col(key), urn_col.alias("_urn"), present.alias("fields")).where(
+    requests = rows.select(F.col(key), urn_col.alias("_urn"), present.alias("fields"), F.lit(stamp).alias("_stamp")).where(
         (F.size("fields") > 0) & urn_col.isNotNull() & (F.col("_urn") != F.lit("")))
     if stamp is not None:
         kept = F.map_filter("fields", lambda k, v: k != F.lit(STAMP_FIELD))
-        requests = requests.withColumn("fields", F.map_concat(kept, F.create_map(F.lit(STAMP_FIELD), F.lit(stamp))))
+        requests = requests.withColumn("fields", F.map_concat(kept, F.create_map(F.lit(STAMP_FIELD), F.col("_stamp"))))
     return requests.select(key, F.array("_urn").alias("urns"), "fields")
 
 
