@@ -217,6 +217,18 @@ def test_broken_markup_is_read_to_the_end():
         read(part * 20_000)
 
 
+def test_an_article_within_furniture_is_kept():
+    def read(html):
+        blocks = page_text.Blocks(html).found
+        return [text for kind, text in blocks if kind == page_text.declared(blocks)]
+
+    article, teaser = "<article><p>The story</p><div class='share'>Post it</div></article>", "<article>More</article>"
+    for around in ("<form>{}</form>", "<div class='has-sidebar'>{}</div>", "<main class='has-sidebar'>{}</main>",
+                   "<form><div class='with-nav'><a>Up</a>{}</div></form>", "<main><h1>Top</h1><div class='no-ads'>{}</div></main>"):
+        assert read(around.format(f"<nav>Menu</nav>{article}<div class='related'>{teaser}</div>")) == ["The story"]
+    assert read(f"<p>A long text without an article</p><div class='related'>{teaser}</div><nav>{article}</nav>") == []
+
+
 def test_url_features(spark):
     urls = spark.createDataFrame([(1, "https://a.b.example/x/page1.html?q=1&r=2")], "page_id long, url string")
     row = url_filter.with_parts(urls).withColumn("_url", urls.url).withColumns(url_filter._features()).first()
