@@ -209,6 +209,14 @@ def test_page_text(spark):
     assert page_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_boilerplate_of_few_pages_on_a_large_site(spark):
+    own = made_up(2000, seed=5)
+    notice = "<p>This page was moved here from our old site last year</p>"
+    pages = spark.createDataFrame([(i, f"http://x.example/{i}", f"{notice if i % 500 == 0 else ''}<p>{t}</p>")
+                                   for i, t in enumerate(own)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in page_text.extract_text(pages).collect()} == dict(enumerate(own))
+
+
 def test_broken_markup_is_read_to_the_end():
     read = lambda html: [text for _, text in page_text.Blocks(html).found]
     assert read("<p>One<![x[ two]>three<![if IE]>four<p>five<a href='") == ["Onethreefour", "five"]
