@@ -217,6 +217,18 @@ def test_boilerplate_of_few_pages_on_a_large_site(spark):
     assert {r.page_id: r.text for r in page_text.extract_text(pages).collect()} == dict(enumerate(own))
 
 
+def test_copies_of_a_page_keep_their_article(spark):
+    menu = "<div>Home News Sport Weather Travel Food Health Money World</div>"
+    own = [t for t in made_up(40, seed=6) if len(t.split()) > 30][:8]
+    near = [" ".join(w if i != 12 else f"changed{n}" for i, w in enumerate(own[0].split())) for n in range(3)]
+    texts = [*own, own[1], own[1], *near]
+    pages = spark.createDataFrame([(i, f"http://x.example/{i}", f"{menu}<p>{t}</p><p>Day {i}</p>" if t in near else f"{menu}<p>{t}</p>")
+                                   for i, t in enumerate(texts)] + [(99, "http://x.example/", menu)],
+                                  "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
+    assert got == {**{i: f"{t}\nDay {i}" if t in near else t for i, t in enumerate(texts)}, 99: ""}
+
+
 def test_broken_markup_is_read_to_the_end():
     read = lambda html: [text for _, text in page_text.Blocks(html).found]
     assert read("<p>One<![x[ two]>three<![if IE]>four<p>five<a href='") == ["Onethreefour", "five"]
