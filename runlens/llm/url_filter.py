@@ -76,16 +76,22 @@ def judge(pages: DataFrame, rules: dict[str, str], sample: int = SAMPLE, trees:
     suffixes = stored(labelled.groupBy("_suffix").agg(
         ((F.sum("label") + 1) / (F.count("*") + 2)).alias("_blocked")), "url-suffixes")
 
+    sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    if len(sizes) < 2:
+        verdict = F.coalesce("_label", F.lit("allow"))
+        return parts.select("page_id", "host", "path", "rule", verdict.alias("verdict"))
+
     def described(urls: DataFrame) -> DataFrame:
         wide = urls.join(suffixes, "_suffix", "left").fillna(0.5, ["_blocked"]).withColumns(_features())
         return VectorAssembler(inputCols=["_blocked", *_features()], outputCol="features").transform(wide)
 
-    chosen = labelled.orderBy(F.xxhash64("page_id", "_url")).limit(sample)
-    examples = stored(described(chosen).select("label", "features"), "url-examples")
-    if examples.select("label").distinct().count() < 2:
-        verdict = F.coalesce("_label", F.lit("allow"))
-        return parts.select("page_id", "host", "path", "rule", verdict.alias("verdict"))
-    model = GBTClassifier(maxIter=trees, maxDepth=4, seed=7).fit(examples)
+    def chosen(label: float) -> DataFrame:
+        """Up to half of the sample, weighted to stand for all URLs with this label."""
+        some = labelled.where(F.col("label") == label).orderBy(F.xxhash64("page_id", "_url")).limit(sample // 2)
+        return some.withColumn("weight", F.lit(max(1.0, sizes[label] / (sample // 2))))
+
+    examples = stored(described(chosen(0.0).union(chosen(1.0))).select("label", "weight", "features"), "url-examples")
+    model = GBTClassifier(maxIter=trees, maxDepth=4, seed=7, weightCol="weight").fit(examples)
     blocked = vector_to_array("probability")[1] >= 0.5
     verdict = F.coalesce("_label", F.when(blocked, "block").otherwise("allow"))
     return model.transform(described(parts)).select("page_id", "host", "path", "rule", verdict.alias("verdict"))

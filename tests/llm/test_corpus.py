@@ -268,3 +268,10 @@ def test_url_filter(spark):
     assert {v[3] for v in got.values()} == {"allow", "block"}
     assert {r.verdict for r in url_filter.judge(pages, {}).collect()} == {"allow"}
     assert url_filter.judge(pages.limit(0), rules).count() == 0
+
+
+def test_url_filter_learns_a_rare_verdict(spark):
+    urls = [f"http://h{i}.com/p{i}" for i in range(400)] + ["http://a.net/1", "http://a.net/2", "http://b.net/3"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    judged = url_filter.judge(pages, {"com/": "allow", "a.net/": "block"}, sample=20, trees=3)
+    assert [r.verdict for r in judged.where("page_id >= 400").orderBy("page_id").collect()] == ["block"] * 3
