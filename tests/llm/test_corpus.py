@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from runlens.llm import (exact_copies, mixing, near_copies, near_vectors, packing, page_text, quality, token_counts,
                          token_files, url_filter)
 from runlens.llm.components import components
@@ -275,3 +276,14 @@ def test_url_filter_learns_a_rare_verdict(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     judged = url_filter.judge(pages, {"com/": "allow", "a.net/": "block"}, sample=20, trees=3)
     assert [r.verdict for r in judged.where("page_id >= 400").orderBy("page_id").collect()] == ["block"] * 3
+
+
+def test_copies_are_dropped_by_row(spark):
+    a, b, c, d = [t for t in made_up(40, seed=8) if len(t.split()) > 60][:4]
+    near = a.replace(a.split()[30], "changed", 1)
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (4, near), (4, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    exact = corpus_pipeline.without_copies(spark, docs, "")
+    assert sorted(map(tuple, exact.collect())) == sorted([(1, a), (2, b), (3, c), (4, near), (4, d)])
+    assert sorted(map(tuple, corpus_pipeline.without_near_copies(spark, exact, "").collect())) == sorted(
+        [(1, a), (2, b), (3, c), (4, d)])
