@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import (exact_copies, mixing, near_copies, near_vectors, packing, page_text, quality,
-                         token_counts, token_files, url_filter)
+from runlens.llm import (exact_copies, hard_negatives, mixing, near_copies, near_vectors, packing, page_text, quality,
+                         secret_scan, source_divergence, token_counts, token_files, url_filter)
 from runlens.llm.encoding import tokenizer_path
 from runlens.session import fresh_dir
 
@@ -84,3 +84,28 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Count the tokens of every document and mark those over 512."""
     counts = token_counts.count_tokens(table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def secret_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Count and place the secrets in every document, scanned through a new ledger."""
+    found = secret_scan.find_secrets(table(spark, root, "documents"), fresh_dir(spark, "secret-ledger"))
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in secret_scan.RULES]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("spans")), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def source_distances(spark: SparkSession, root: str) -> DataFrame:
+    """Compare the words of the sources of each language."""
+    return source_divergence.divergence(table(spark, root, "documents"))
+
+
+def embedding_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Mine hard negatives for every fiftieth embedding; the label of every seventh is moved on by one of ten."""
+    vectors = table(spark, root, "embeddings").withColumn(
+        "label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
