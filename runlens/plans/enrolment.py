@@ -188,15 +188,23 @@ def move_cohort(spark: SparkSession, root: str, date: str = DEFAULT_DATE) -> Dat
     return enrol(spark, root, MOVE_COHORT, date)
 
 
-def unresolved_roster_rows(spark: SparkSession, root: str, date: str = DEFAULT_DATE) -> DataFrame:
-    """Roster rows of every recipe that match no contact (blank phone or unknown phone)."""
+def recipe_matches(spark: SparkSession, root: str, date: str | None = DEFAULT_DATE) -> DataFrame:
+    """The roster rows that the recipes take, with the ``uuid`` of every contact of the same phone.
+
+    Without ``date`` rows of every date count, also for recipes that take one day's.
+    """
     sheet, phone, wanted = F.col("sheet"), F.lit(None).cast("string"), F.lit(False)
     for recipe in RECIPES.values():
         of_recipe = sheet == F.lit(recipe.sheet)
         phone = F.when(of_recipe, P.normalize_phone("phone", recipe.prefix)).otherwise(phone)
-        wanted = wanted | (of_recipe & (F.col("date") == F.lit(date)) if recipe.filter_date else of_recipe)
+        wanted = wanted | (of_recipe & (F.col("date") == F.lit(date)) if recipe.filter_date and date else of_recipe)
     rows = read_table(spark, root, "roster_sheet").where(wanted).withColumn("phone_n", phone)
-    return unresolved(resolve_rows(rows, current_contacts(spark, root, ["phone"])))
+    return resolve_rows(rows, current_contacts(spark, root, ["phone"]))
+
+
+def unresolved_roster_rows(spark: SparkSession, root: str, date: str = DEFAULT_DATE) -> DataFrame:
+    """Roster rows of every recipe that match no contact (blank phone or unknown phone)."""
+    return unresolved(recipe_matches(spark, root, date))
 
 
 def assign_cohorts(spark: SparkSession, root: str, groups: Sequence[str] = (

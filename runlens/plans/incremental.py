@@ -1,8 +1,8 @@
 """Incremental loads of the run-steps history.
 
 * :func:`append_new_runs` appends only steps past the stored high-water mark;
-  the mark is kept in a one-row table next to the history, so a load never
-  rescans or rewrites the history.
+  the mark and an index of run ids are kept next to the history, so a load never
+  rescans or rewrites it.
 * :func:`upsert_runs` replaces every step of a run by its newest version,
   using a versioned batch store (replays are no-ops).
 * :func:`append_table` appends a batch to a day-partitioned history, aligned
@@ -27,8 +27,9 @@ from runlens.functions.dates import ts, utc_day
 from runlens.operators.runs import STEP_COLUMNS, HEADER_COLUMNS, latest_runs, run_steps
 from runlens.plans.tables import SLICE_BASE, SLICE_NOW, slice_number
 from runlens.session import fresh_dir, path_exists
+from runlens.sources.id_index import loads_that_may_hold, write_id_index
 from runlens.sources.schemas import run_steps_schema
-from runlens.sources.sinks import align
+from runlens.sources.sinks import align, write_table
 from runlens.sources.tables import read_table
 from runlens.sources.versioned import read_current, write_batch
 
@@ -55,20 +56,20 @@ MARK_SCHEMA = "load long, mark timestamp"
 
 
 def _write_load(steps: DataFrame, store: str, load: int, before) -> None:
-    """Write one load's steps to its own folder, then the mark it leaves; a retry overwrites both."""
+    """Write one load's steps to its own folder, then its index of run ids and the mark it leaves; a retry overwrites all."""
     spark = steps.sparkSession
     path = f"{store}/steps/load={load}"
     steps.write.mode("overwrite").parquet(path)
-    latest = spark.read.schema(run_steps_schema()).parquet(path).agg(F.max("time")).first()[0]
+    written = spark.read.schema(run_steps_schema()).parquet(path)
+    latest, runs = written.agg(F.max("time"), F.approx_count_distinct("id")).first()
+    write_id_index(written, "id", f"{store}/_ids", load, runs)
     mark = max((t for t in (before, latest) if t is not None), default=None)
     spark.createDataFrame([(load, mark)], MARK_SCHEMA).write.mode("overwrite").parquet(f"{store}/_mark/of={load}")
 
 
-def read_history(spark: SparkSession, store: str, loads: int | None = None) -> DataFrame:
-    """The steps of all loads, or of the first ``loads``."""
-    steps = spark.read.schema(StructType([*run_steps_schema().fields, StructField("load", LongType())])).parquet(
-        f"{store}/steps")
-    return (steps if loads is None else steps.where(F.col("load") < loads)).select(*STEP_ORDER)
+def read_history(spark: SparkSession, store: str) -> DataFrame:
+    """The steps of all loads."""
+    return spark.read.schema(run_steps_schema()).parquet(f"{store}/steps").select(*STEP_ORDER)
 
 
 def write_history(steps: DataFrame, store: str) -> None:
@@ -76,23 +77,36 @@ def write_history(steps: DataFrame, store: str) -> None:
     _write_load(steps, store, 0, None)
 
 
+def seen_runs(runs: DataFrame, store: str, load: int) -> DataFrame:
+    """Those of the ``runs`` (``id``) that a load before number ``load`` brought.
+
+    Only loads whose index has one of the runs are read, and of them only the run ids.
+    """
+    spark = runs.sparkSession
+    hits = loads_that_may_hold(spark, runs.select("id").distinct(), "id", f"{store}/_ids", load)
+    loads = [r.load for r in hits.select("load").distinct().collect()]
+    steps = spark.read.schema("id long, load long").parquet(f"{store}/steps").where(F.col("load").isin(loads))
+    return steps.join(hits, ["id", "load"], "left_semi").select("id").distinct()
+
+
 def append_past_mark(batch: DataFrame, store: str, load: int | None = None) -> DataFrame:
     """Append the batch's steps newer than the stored mark, plus header-only rows of unseen runs.
 
-    Steps at the mark itself are dropped. The history is appended to, never rewritten, and
-    none of its times are read; only its run ids are, to recognise unseen runs. ``load`` numbers the
-    load (by default the next one); repeating it gives the same history.
+    Steps at the mark itself are dropped. The history is appended to, never rewritten or read
+    as a whole: the mark is stored, and :func:`seen_runs` finds the runs that are known. ``load``
+    numbers the load (by default the next one); repeating it gives the same history.
     """
     spark = batch.sparkSession
     marks = spark.read.schema(MARK_SCHEMA).parquet(f"{store}/_mark")
     if load is None:
         load = marks.agg(F.max("load")).first()[0] + 1
     mark = marks.where(F.col("load") == load - 1).first()["mark"]
-    batch = align(batch, STEP_ORDER, STEP_TYPES)
-    newer = batch.where(F.col("time") > F.lit(mark)) if mark is not None else batch.where(F.col("time").isNotNull())
-    seen = read_history(spark, store, load).select("id").distinct()
-    headers = batch.where(F.col("node").isNull()).join(seen, "id", "left_anti")
-    _write_load(newer.unionByName(headers.select(*STEP_ORDER)), store, load, mark)
+    newer = F.col("time") > F.lit(mark) if mark is not None else F.col("time").isNotNull()
+    # Written once, as they are read three times below.
+    rows = write_table(align(batch, STEP_ORDER, STEP_TYPES).where(newer | F.col("node").isNull()), fresh_dir(spark, "append_rows"))
+    headers = rows.where(F.col("node").isNull())
+    unseen = headers.join(seen_runs(headers, store, load), "id", "left_anti").select(*STEP_ORDER)
+    _write_load(rows.where(newer).unionByName(unseen), store, load, mark)
     return read_history(spark, store)
 
 

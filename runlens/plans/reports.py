@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from runlens.plans.tables import REPORT_TEXT_COLUMNS, created_in_local_day, inco
 from runlens.session import fresh_dir, path_exists
 from runlens.sources.csv import publish_csv
 from runlens.sources.schemas import columns, simple_schema
-from runlens.sources.tables import TABLES, read_table
+from runlens.sources.sinks import align
+from runlens.sources.tables import TABLES, read_table, table_path
 
 DEFAULT_DATE = "15/03/2026"
 WORKLIST_FIELDS = (
@@ -26,10 +30,59 @@ WORKLIST_COLUMNS = ("phone", "date", *WORKLIST_FIELDS, "contact")
 HEADER_ROW = 1
 
 
-def field_report_frame(spark: SparkSession, root: str, date: str = DEFAULT_DATE) -> DataFrame:
-    """Both regions' rows of one day (date compared as text), accents folded in free text."""
-    sheets = read_table(spark, root, "report_sheets").where(F.col("fecha") == F.lit(date))
-    return sheets.withColumns({c: fold_accents(c) for c in REPORT_TEXT_COLUMNS}).select(*columns("report_sheets"))
+#: Headers of the regional sheets and the report's columns that they stand for.
+REPORT_HEADERS = {
+    "CLUES": "clues",
+    "Empezaste MI ALTA? (1:SI, 0:NO)": "cap_mialta_started",
+    "Empezaste MI PRUEBA? (1:SI , 0: NO)": "cap_miprueba_started",
+    "Iniciales": "iniciales",
+    "Lo pudieron resolver? (1:SI, 0:NO)": "cap_connect_pbs_resolved",
+    "No lo pudieron resolver -> qué hicieron?": "connect_pbs_nres_action",
+    "No.": "no",
+    "Nombre de clínica": "nombre_clinica",
+    "Observaciones": "observaciones",
+    "SI no, por qué?": "capacitacion_why",
+    "Se hizo la capacitación? (1:SI , 0: NO)": "capacitacion",
+    "Tuvieron problemas con la señal de celular? (1:SI, 0:NO)": "cap_connect_pbs",
+    "fecha": "fecha",
+    "num de beneficiarias que asistieron": "attendance",
+    "num de beneficiarias que terminaron MI ALTA": "mialta_finished",
+    "num de celulares entregados": "phones_delivered",
+    "num de vocales/auxiliares que asistieron al taller": "attendance_vocaux",
+    "num de vocales/auxiliares que se dieron de ALTA": "mialta_vocaux",
+}
+
+
+def select_rename(sheet: DataFrame, names: Mapping[str, str], keep: Sequence[str] | None = None) -> DataFrame:
+    """The ``sheet`` with its headers renamed by ``names``, all at once, and only the columns ``keep`` of the result.
+
+    Headers compare exactly, case included. Those without a name stay as they are, names of headers
+    that the sheet lacks are ignored, and columns to keep that it lacks are left out. Two headers
+    that end up with one name are an error.
+    """
+    renamed = [names.get(header, header) for header in sheet.columns]
+    if len(set(renamed)) < len(renamed):
+        raise ValueError(f"several headers are named {sorted({c for c in renamed if renamed.count(c) > 1})}")
+    numbered = sheet.toDF(*[f"_{i}" for i in range(len(renamed))])
+    return numbered.select(*[F.col(f"_{renamed.index(c)}").alias(c) for c in (renamed if keep is None else keep) if c in renamed])
+
+
+def stack_sheets(sheets: Sequence[DataFrame], names: Mapping[str, str] = REPORT_HEADERS,
+                 keep: Sequence[str] = tuple(columns("report_sheets"))) -> DataFrame:
+    """The rows of all ``sheets`` under their new names; cells of columns that a sheet lacks are null."""
+    stacked = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                               [select_rename(sheet, names, keep) for sheet in sheets])
+    return align(stacked, keep)
+
+
+def field_report_frame(spark: SparkSession, root: str, date: str = DEFAULT_DATE,
+                       names: Mapping[str, str] = REPORT_HEADERS) -> DataFrame:
+    """Both regions' rows of one day (date compared as text), accents folded in free text.
+
+    The sheets may still have their original headers, which ``names`` maps to the report's columns.
+    """
+    sheets = stack_sheets([spark.read.parquet(table_path(root, "report_sheets"))], names).where(F.col("fecha") == F.lit(date))
+    return sheets.withColumns({c: fold_accents(c) for c in REPORT_TEXT_COLUMNS})
 
 
 def field_report(spark: SparkSession, root: str, date: str = DEFAULT_DATE, out: str | None = None) -> DataFrame:
@@ -50,6 +103,34 @@ def missing_data_worklist(spark: SparkSession, root: str, date: str = DEFAULT_DA
     return read_worklist(spark, sheet).where(F.col("load") == load).select(*WORKLIST_COLUMNS)
 
 
+#: Contact fields that the contact status file repeats.
+STATUS_FIELDS = ("rp_name", "rp_prosperapal", "rp_ispregnant", "rp_isaux_decl", "rp_isvocal_decl", "rp_duedate", "rp_apptdate")
+
+
+def process_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """The contact status file that the worklist reads, made from the current contacts; no cell is null."""
+    field = lambda name: F.try_element_at("fields", F.lit(name))
+    dated = lambda name: F.when(D.parse_dmy(field(name)).isNotNull(), "1").otherwise("0")
+    return current_contacts(spark, root, ["phone", "created_on", "fields"]).select(
+        F.col("uuid").alias("contact"), F.coalesce("phone", F.lit("")).alias("phone"),
+        D.instant_text("created_on").alias("contact_created_on"), dated("rp_duedate").alias("has_duedate"),
+        dated("rp_apptdate").alias("has_apptdate"),
+        *[F.coalesce(field(name), F.lit("")).alias(f"fields_{name}") for name in STATUS_FIELDS])
+
+
+def reconcile_training_signups(spark: SparkSession, root: str) -> DataFrame:
+    """Sign-ups that field reports claim for each clinic and day, beside the contacts registered there."""
+    number = F.trim("mialta_finished")
+    claimed = read_table(spark, root, "report_sheets").select(
+        "clues", D.parse_dmy("fecha").alias("day"), F.when(number.rlike(r"^[0-9]{1,9}\z"), number.cast("bigint")).alias("n")).where(
+        "clues != '' AND day IS NOT NULL").groupBy("clues", "day").agg(F.sum("n").alias("reported"))
+    registered = current_contacts(spark, root, [
+        F.try_element_at("fields", F.lit("ext_clues")).alias("clues"), D.local_day("created_on").alias("day")]).where(
+        "clues != ''").groupBy("clues", "day").agg(F.count("*").alias("registered"))
+    return claimed.join(registered, ["clues", "day"], "full_outer").select(
+        "clues", "day", "reported", F.coalesce("registered", F.lit(0)).alias("registered"))
+
+
 WORKLIST_SCHEMA = simple_schema(
     ", ".join(["row_no int", *[f"{c} string" for c in WORKLIST_COLUMNS], "load bigint"]))
 

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the report tables."""
 
 from runlens.plans.changes_sql import MEMBERSHIPS, STATUS_REQUESTS
+from runlens.plans.exports_sql import LATEST_CONTACTS
 
 _FOLD = "translate({c}, 'áéíóúñÁÉÍÓÚÑ$ª', 'aeiounaeioun') AS {c}"
 
@@ -42,3 +43,20 @@ LOAD_SUMMARY = f"WITH {MEMBERSHIPS}, {STATUS_REQUESTS}\n" + "\nUNION ALL\n".join
     + [f"SELECT 'distinct_keys', '{t}', count(DISTINCT {_FIRST[t]}) FROM {t}" for t in _TABLES]
     + ["SELECT 'group_members', group_name, count(DISTINCT uuid) FROM gm GROUP BY group_name",
        "SELECT 'update_requests', 'estatus', count(*) FROM req"])
+
+_DATE = ("try_cast(CASE WHEN regexp_full_match({c}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}') THEN split_part({c}, '/', 3) || '-' || "
+         "lpad(split_part({c}, '/', 2), 2, '0') || '-' || lpad(split_part({c}, '/', 1), 2, '0') END AS DATE)")
+
+PROCESS_CONTACTS = f"""WITH {LATEST_CONTACTS}
+SELECT uuid AS contact, coalesce(phone, '') AS phone, strftime(timezone('UTC', created_on), '%Y-%m-%dT%H:%M:%S.%fZ') AS contact_created_on,
+""" + ",\n".join(f"CASE WHEN {_DATE.format(c=f'''fields['{f}']''')} IS NULL THEN '0' ELSE '1' END AS has_{f[3:]}" for f in (
+    "rp_duedate", "rp_apptdate")) + ",\n" + ",\n".join(f"coalesce(fields['{f}'], '') AS fields_{f}" for f in (
+    "rp_name", "rp_prosperapal", "rp_ispregnant", "rp_isaux_decl", "rp_isvocal_decl", "rp_duedate", "rp_apptdate")) + "\nFROM lc"
+
+RECONCILE_TRAINING_SIGNUPS = f"""WITH {LATEST_CONTACTS},
+a AS (SELECT clues, {_DATE.format(c='fecha')} AS day,
+             sum(CASE WHEN regexp_full_match(trim(mialta_finished), '[0-9]{{1,9}}') THEN trim(mialta_finished)::BIGINT END)::BIGINT AS reported
+      FROM report_sheets WHERE clues <> '' AND {_DATE.format(c='fecha')} IS NOT NULL GROUP BY ALL),
+b AS (SELECT fields['ext_clues'] AS clues, CAST(timezone('UTC', created_on - INTERVAL 6 HOUR) AS DATE) AS day, count(*) AS registered
+      FROM lc WHERE fields['ext_clues'] <> '' GROUP BY ALL)
+SELECT clues, day, reported, coalesce(registered, 0) AS registered FROM a FULL JOIN b USING (clues, day)"""

@@ -16,7 +16,7 @@ non-streaming jobs.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +27,14 @@ from runlens.operators.messages import latest_messages, message_rows
 from runlens.operators.runs import latest_runs
 from runlens.operators.versions import latest_versions
 from runlens.plans.analytics import daily_activity
-from runlens.plans.incremental import current_steps, merge_runs
+from runlens.plans.incremental import RUN_VERSION, VERSIONED_SCHEMA, current_steps, merge_runs
 from runlens.sources.schemas import schema, simple_schema
 from runlens.sources.tables import read_table
-from runlens.sources.versioned import BATCH_COL, read_batches, read_current, write_batch
+from runlens.sources.versioned import BATCH_COL, compact, read_batches, read_current, write_batch
 
 VERSION = ("modified_on", "fetched_on")
+#: Micro-batches after which a load merges the small files of its store.
+COMPACT_EVERY = 50
 
 
 def landed_stream(spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -51,6 +53,15 @@ def catch_up(stream: DataFrame, process: Callable[[DataFrame, int], None], check
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def keep_compact(spark: SparkSession, store: str, schema: StructType, key: str, version: Sequence[str], epoch: int) -> None:
+    """Compact the batches before number ``epoch`` every ``COMPACT_EVERY`` ones.
+
+    Only the batch at hand can be replayed, and it isn't among them.
+    """
+    if epoch and epoch % COMPACT_EVERY == 0:
+        compact(spark, store, schema, key, version, epoch - 1)
+
+
 # -- run steps --------------------------------------------------------------------------------
 
 def stream_runs(spark: SparkSession, landing: str, defs_root: str, store: str, checkpoint: str,
@@ -60,6 +71,7 @@ def stream_runs(spark: SparkSession, landing: str, defs_root: str, store: str, c
 
     def process(batch: DataFrame, epoch: int) -> None:
         merge_runs(batch, defs, store, epoch)
+        keep_compact(spark, store, VERSIONED_SCHEMA, "id", RUN_VERSION, epoch)
 
     catch_up(landed_stream(spark, landing, "flow_runs", files_per_batch), process, checkpoint)
     return current_steps(spark, store)
@@ -79,6 +91,7 @@ def stream_messages(spark: SparkSession, landing: str, store: str, checkpoint: s
 
     def process(batch: DataFrame, epoch: int) -> None:
         write_batch(message_rows(latest_messages(batch), also=["fetched_on"]), store, epoch)
+        keep_compact(spark, store, MESSAGE_STORE_SCHEMA, "id", VERSION, epoch)
 
     catch_up(landed_stream(spark, landing, "msg_records", files_per_batch), process, checkpoint)
     return read_current(spark, store, MESSAGE_STORE_SCHEMA, "id", VERSION).drop("fetched_on")
@@ -97,6 +110,7 @@ def stream_contacts_snapshot(spark: SparkSession, landing: str, store: str, chec
     def process(batch: DataFrame, epoch: int) -> None:
         latest = latest_versions(batch.select("uuid", "phone", "name", "modified_on", "fetched_on"), "uuid")
         write_batch(latest, store, epoch)
+        keep_compact(spark, store, CONTACT_STORE_SCHEMA, "uuid", VERSION, epoch)
 
     catch_up(landed_stream(spark, landing, "contact_records", files_per_batch), process, checkpoint)
     return read_current(spark, store, CONTACT_STORE_SCHEMA, "uuid", VERSION).drop("fetched_on")
@@ -115,9 +129,9 @@ def update_daily_activity(batch: DataFrame, state: str, activity: str, epoch: in
     """Store the run versions of one micro-batch and recount the days they touch.
 
     A day is touched when a run starts on it in a new version, or did so in the version that
-    this one replaces. Both stores hold one folder per batch, and only folders up to this one
-    are read, so a batch that is replayed, wherever it stopped, writes the same again. A touched
-    day that has lost all its runs gets a row without runs, which hides its earlier counts.
+    this one replaces. Only batches up to this one are read, so a batch that is replayed,
+    wherever it stopped, writes the same again. A touched day that has lost all its runs gets
+    a row without runs, which hides its earlier counts.
     """
     spark = batch.sparkSession
     runs = latest_runs(batch, [
@@ -141,6 +155,8 @@ def stream_flow_daily_activity(spark: SparkSession, landing: str, state: str, ac
 
     def process(batch: DataFrame, epoch: int) -> None:
         update_daily_activity(batch, state, activity, epoch)
+        keep_compact(spark, state, RUN_STATE_SCHEMA, "id", VERSION, epoch)
+        keep_compact(spark, activity, ACTIVITY_SCHEMA, "day", (), epoch)
 
     catch_up(landed_stream(spark, landing, "flow_runs", files_per_batch), process, checkpoint)
     return current_daily_activity(spark, activity)

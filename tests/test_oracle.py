@@ -11,13 +11,15 @@ import os
 import pytest
 
 from oracle import diff, duck
-from runlens.plans import (analytics, analytics_sql, changes, changes_sql, enrolment, enrolment_sql, exports,
-                           exports_sql, incremental, incremental_sql, reports, reports_sql, run_steps,
+from runlens.plans import (analytics, analytics_sql, changes, changes_sql, cohorts, cohorts_sql, conversations,
+                           conversations_sql, enrolment, enrolment_sql, exports, exports_sql, incremental,
+                           incremental_sql, matching, matching_sql, reach, reach_sql, reports, reports_sql, run_steps,
                            run_steps_sql, tables, tables_sql)
 
 PAIRS = [(run_steps, run_steps_sql), (exports, exports_sql), (tables, tables_sql), (analytics, analytics_sql),
          (changes, changes_sql), (enrolment, enrolment_sql), (reports, reports_sql),
-         (incremental, incremental_sql)]
+         (incremental, incremental_sql), (cohorts, cohorts_sql), (conversations, conversations_sql),
+         (matching, matching_sql), (reach, reach_sql)]
 RENAMED = {"latest_contacts": "LATEST_CONTACTS_Q"}
 NAMES = [
     "export_runs", "run_visits", "run_answers", "first_visits", "count_mistakes", "classify_steps",
@@ -35,6 +37,8 @@ NAMES = [
     "enroll_remote", "enroll_captured", "update_status", "move_cohort", "unresolved_roster_rows",
     "assign_cohorts", "field_report", "missing_data_worklist", "append_worklist", "load_summary",
     "append_new_runs", "upsert_runs", "append_table", "catch_up_runs_by_day",
+    "message_sessions", "contact_state_at_run", "arm_effects", "match_unresolved_rows", "reach_any_period",
+    "process_contacts", "reconcile_training_signups",
 ]
 
 
