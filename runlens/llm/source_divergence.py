@@ -24,7 +24,7 @@ from runlens.llm.stored import stored
 #: Bytes of text counted at once; a longer text is counted by itself.
 AT_ONCE = 8 << 20
 #: Figures (of a term in a source) compared in one task.
-CELLS = 1_000_000
+CELLS = 50_000
 #: Shares are in billionths, each count raised by two.
 SCALE, RAISED = 1_000_000_000, 2
 COUNTS = "lang string, source string, term string, n long, docs long"
