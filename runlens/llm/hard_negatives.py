@@ -23,7 +23,7 @@ from runlens.llm.stored import stored
 from runlens.operators.batching import positions
 
 #: Vectors in a block, blocks whose anchors are searched together, blocks read by one task.
-BLOCK, RUN, READ = 1_024, 64, 64
+BLOCK, RUN, READ = 1_024, 16, 16
 #: Dimensions and bits of the curve, and rows that they are fitted on; they change the speed only.
 DIMENSIONS, BITS, SAMPLE = 15, 4, 20_000
 LEAST, MOST = -(1 << 63), (1 << 63) - 1
