@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runlens.llm.arrow import int_lists, packed_lists, texts_of
+from runlens.llm.arrow import int_lists, packed_lists, portions, texts_of
 from runlens.llm.encoding import encoder
 
 SCHEMA = "doc_id long, part int, offset long, n_tokens long, ids array<int>"
@@ -43,7 +43,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, part, before = encoder(tokenizer), TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in portions(batches):
             ids = [x + end for x in tokens.encode(texts_of(batch.column("text")))]
             counts = np.array([len(x) // 4 for x in ids], np.int64)
             offsets = before + np.cumsum(counts) - counts
@@ -60,9 +60,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The documents written to ``path`` with ``start``, the number of ids before each in all files."""
     files = spark.read.schema(SCHEMA).parquet(path)
     sizes = files.groupBy("part").agg(F.sum("n_tokens").alias("size"))
-    # One row for each file.
+    # One row for each file, so it is broadcast and the ids stay where they are.
     before = sizes.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before"))
-    return files.join(before, "part").select("doc_id", (F.col("before") + F.col("offset")).alias("start"),
+    return files.join(F.broadcast(before), "part").select("doc_id", (F.col("before") + F.col("offset")).alias("start"),
                                              "n_tokens", "ids")
 
 

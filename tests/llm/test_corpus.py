@@ -287,3 +287,58 @@ def test_copies_are_dropped_by_row(spark):
     assert sorted(map(tuple, exact.collect())) == sorted([(1, a), (2, b), (3, c), (4, near), (4, d)])
     assert sorted(map(tuple, corpus_pipeline.without_near_copies(spark, exact, "").collect())) == sorted(
         [(1, a), (2, b), (3, c), (4, d)])
+
+
+def test_documents_keep_their_own_columns(spark):
+    """Columns named like those that the stages work with, as made-up values."""
+    text = next(t for t in made_up(40, seed=8) if len(t.split()) > 60)
+    names = ("text_sha256", "row", "_row", "document", "kept", "component_id", "size", "_key")
+    rows = [(1, text, *names), (2, text, *names), (3, text.replace(text.split()[9], "changed", 1), *names), (4, None, *names)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    exact = corpus_pipeline.without_copies(spark, docs, "")
+    assert exact.columns == docs.columns and sorted(map(tuple, exact.collect())) == [rows[0], rows[2], rows[3]]
+    near = corpus_pipeline.without_near_copies(spark, exact, "")
+    assert near.columns == docs.columns and sorted(map(tuple, near.collect())) == [rows[0], rows[3]]
+
+
+def test_each_source_has_its_target(spark):
+    """Targets against water-filling done by hand: what a full source leaves goes to the others by weight."""
+    sizes = {None: 400, "a": 10, "b": 100, "c": 300, "é": 50}
+    docs = spark.createDataFrame([(i, "w", s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))],
+                                 "doc_id long, text string, source string")
+    weight = dict(zip(sorted(s for s in sizes if s) + [None], (3, 1, 2, 3, 1)))
+    want, left, open_ = {}, 1.5 * sum(sizes.values()), set(sizes)
+    while open_:
+        level = left / sum(weight[s] for s in open_)
+        full = {s for s in open_ if weight[s] * level > 2 * sizes[s]}
+        for s in full or open_:
+            want[s] = 2 * sizes[s] if full else weight[s] * level
+        open_ -= full or open_
+        left = 1.5 * sum(sizes.values()) - sum(want.values())
+    source = {r.doc_id: r.source for r in docs.collect()}
+    got = {source[r.doc_id]: r.target for r in mixing.plan_mix(docs).collect()}
+    assert got == pytest.approx(want)
+
+
+def test_near_vectors_in_many_cells_and_blocks(spark, monkeypatch):
+    """Links and groups against brute force where pairs meet across borders of cells and between blocks."""
+    monkeypatch.setattr(near_vectors, "PER_CELL", 120)
+    monkeypatch.setattr(near_vectors, "BLOCK", 70)
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(1500, 12))
+    x[700:] = x[rng.integers(0, 60, 800)] + rng.normal(size=(800, 12)) * rng.uniform(0, 0.4, (800, 1))
+    vectors = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(rng.permutation(1500), x)],
+                                    "vec_id long, embedding array<double>").repartition(4)
+    rows = {r.vec_id: r.embedding for r in vectors.collect()}
+    unit = np.array([rows[i] for i in range(1500)])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    least = np.arange(1500)
+    while (after := np.where(linked, least[None], 1500).min(1)).tolist() != least.tolist():
+        least = after
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.find_near_vectors(vectors).collect()}
+    links = linked.sum(1) - 1
+    found = sum(n for n, _ in got.values())
+    assert links.sum() > 10_000 and 0.99 * links.sum() <= found <= links.sum()
+    assert all(n <= links[i] and least[i] <= c for i, (n, c) in got.items())
+    assert sum(c == least[i] for i, (_, c) in got.items()) > 1480
