@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runlens.llm.arrow import matrix
 from runlens.llm.stored import stored
 from runlens.operators.batching import positions
 
@@ -66,18 +67,18 @@ def upper_bounds(x: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray
 
 def _blocks(rows: DataFrame, dims: int) -> DataFrame:
     """The ``rows`` (``id``, ``label``, ``vector``) in packed blocks along the curve, with their zone maps."""
-    sample = np.array(rows.orderBy(F.xxhash64("id")).limit(SAMPLE).toArrow()["vector"].to_pylist(), np.int64).reshape(-1, dims)
+    sample = matrix(rows.orderBy(F.xxhash64("id")).limit(SAMPLE).toArrow()["vector"], dims)
     axes = np.argsort(-sample.std(0), kind="stable")[:DIMENSIONS]
     edges = np.quantile(sample[:, axes], np.arange(1, 1 << BITS) / (1 << BITS), axis=0)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = np.array(batch.column("vector").to_pylist(), np.int64).reshape(-1, dims)
+            x = matrix(batch.column("vector"), dims)
             cells = np.stack([np.searchsorted(edges[:, i], x[:, a], "right") for i, a in enumerate(axes)], 1)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(hilbert_keys(cells, BITS))], ["id", "label", "vector", "key"])
 
     def pack(table: pa.Table) -> pa.Table:
-        x = np.array(table["vector"].to_pylist(), np.int64).reshape(-1, dims)
+        x = matrix(table["vector"], dims)
         return pa.table({"block": table["block"][:1], "ids": [table["id"].to_pylist()], "labels": [table["label"].to_pylist()],
                          "vectors": [x.tobytes()], "low": [x.min(0)], "high": [x.max(0)]})
 
@@ -86,19 +87,14 @@ def _blocks(rows: DataFrame, dims: int) -> DataFrame:
     return stored(blocks.select("block", "id", "label", "vector").groupBy("block").applyInArrow(pack, PACKED), "vector-blocks")
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    return np.array(column.to_pylist(), np.int64)
-
-
 def _search(wanted: pa.Table, blocks: pa.Table, same: bool, most: int, dims: int) -> pa.Table:
     """The ``most`` best candidates of ``blocks`` for each window of ``wanted``."""
-    ids = np.concatenate([np.zeros(0, np.int64), *map(np.array, blocks["ids"].to_pylist())]).astype(np.int64)
-    labels = np.concatenate([np.zeros(0, np.int64), *map(np.array, blocks["labels"].to_pylist())]).astype(np.int64)
+    ids, labels = (blocks[c].combine_chunks().flatten().to_numpy() for c in ("ids", "labels"))
     y = np.frombuffer(b"".join(blocks["vectors"].to_pylist()), np.int64).reshape(-1, dims)
     order = np.argsort(ids, kind="stable")  # so that the first of equal scores has the smallest id
     ids, labels, y = ids[order], labels[order], y[order]
     anchor, label, key = (wanted[c].to_numpy() for c in ("anchor", "label", "positive"))
-    x, low, high = _matrix(wanted["vector"]).reshape(-1, dims), wanted["low"].to_numpy(), wanted["high"].to_numpy()
+    x, low, high = matrix(wanted["vector"], dims), wanted["low"].to_numpy(), wanted["high"].to_numpy()
     found = []
     for a in range(0, len(anchor) if len(ids) else 0, 64):
         part = slice(a, a + 64)
@@ -143,10 +139,10 @@ def _best(windows: DataFrame, blocks: DataFrame, same: bool, most: int, dims: in
         """The blocks that may hold a score in one of the windows."""
         needed = np.zeros(len(zones), bool)
         if len(wanted) and len(zones):
-            low, high = (_matrix(zones[c]).reshape(-1, dims) for c in ("low", "high"))
+            low, high = (matrix(zones[c], dims) for c in ("low", "high"))
             for a in range(0, len(wanted), 1024):
                 rows = wanted.slice(a, 1024)
-                x = _matrix(rows["vector"]).reshape(-1, dims)
+                x = matrix(rows["vector"], dims)
                 needed |= ((upper_bounds(x, low, high) >= rows["low"].to_numpy()[:, None])
                            & (-upper_bounds(-x, low, high) <= rows["high"].to_numpy()[:, None])).any(0)
         return pa.table({"run": pa.array(np.full(needed.sum(), wanted["run"][0].as_py() if len(wanted) else 0)),

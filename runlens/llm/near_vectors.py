@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runlens.llm.arrow import matrix
 from runlens.llm.components import components
 from runlens.llm.stored import stored
 
@@ -30,9 +31,9 @@ MARGIN = 0.12
 BLOCK = 2_000
 
 
-def unit_vectors(column: pa.Array) -> np.ndarray:
+def unit_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Rows of unit length in double precision."""
-    rows = np.array(column.to_pylist(), float)
+    rows = matrix(column, len(column[0])).astype(float)
     return rows / np.linalg.norm(rows / np.abs(rows).max(1, keepdims=True), axis=1, keepdims=True) / np.abs(rows).max(1, keepdims=True)
 
 
@@ -64,19 +65,21 @@ def _compare(table: pa.Table, cosine: float) -> pa.Table:
     """Partners of the vectors of one cell, or of two of its blocks."""
     ids, weight = table["id"].to_numpy(), table["copies"].to_numpy()
     home, cell, block = table["home"].to_numpy(), table["cell"][0].as_py(), table["block"].to_numpy()
-    x = np.array(table["vector"].to_pylist(), float)
+    x = matrix(table["vector"], len(table["vector"][0]))
     two = table["one"][0].as_py() != table["two"][0].as_py()
     visits = table["cells"].to_pylist()
     lefts, rights = [], []
-    for a in range(0, len(x), 1000):
-        i, j = np.nonzero(x[a:a + 1000] @ x.T >= cosine)
-        i += a
-        keep = (i < j) & ((home[i] == cell) | (home[j] == cell))
+    # Pairs of two visitors meet in the cell of one of them, so one side is at home here.
+    own = np.flatnonzero(home == cell)
+    for a in range(0, len(own), 1000):
+        i, j = np.nonzero(x[own[a:a + 1000]] @ x.T >= cosine)
+        i = own[i + a]
+        keep = (i < j) | (home[j] != cell)
         if two:
             keep &= block[i] != block[j]
         lefts.append(i[keep])
         rights.append(j[keep])
-    i, j = np.concatenate(lefts), np.concatenate(rights)
+    i, j = (np.concatenate([np.zeros(0, np.int64), *side]) for side in (lefts, rights))
     # A pair of two cells that meets in both of them counts in the lower one.
     apart = np.flatnonzero(home[i] != home[j])
     other = np.where(home[i[apart]] == cell, home[j[apart]], home[i[apart]])
