@@ -24,25 +24,29 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of all with the same text, also where an id has several texts or a row repeats."""
+    """Keep one row of all with the same text, also where an id has several texts or a row repeats.
+
+    Rows without an id are kept, as nothing tells them apart.
+    """
     key = ["doc_id", "text_sha256"]
-    rows = docs.withColumn("text_sha256", F.sha2(exact_copies.normalised(F.col("text")), 256))
+    rows = docs.select(F.struct("*").alias("document"), "doc_id",
+                       F.sha2(exact_copies.normalised(F.col("text")), 256).alias("text_sha256"))
     copies = stored(exact_copies.find_copies(docs).where("group_size > 1").groupBy(*key).agg(
         F.first("kept").alias("kept"), F.count("*").alias("times")).where("times > 1 or not kept"), "text-copies")
     repeated = stored(copies.where("kept").select(key), "repeated-rows")
     once = rows.join(repeated, key, "left_semi").dropDuplicates(key)
-    return rows.join(copies, key, "left_anti").union(once).select(docs.columns)
+    return rows.join(copies, key, "left_anti").unionByName(once).select("document.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies, that with the smallest id; an id may have several texts."""
-    row = F.xxhash64("doc_id", "text")
-    found = near_copies.find_near_copies(docs.select(row.alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    row = F.xxhash64("doc_id", "text").alias("row")
+    found = near_copies.find_near_copies(docs.select(row.alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
     groups = found.groupBy("component_id").count().where("count > 1").select("component_id")
-    members = stored(found.join(groups, "component_id").join(docs.select(row.alias("_row"), "doc_id"), "_row"), "near-copies")
-    kept = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("_row"))
-    copies = members.select("_row").join(kept, "_row", "left_anti").distinct()
-    return docs.withColumn("_row", row).join(copies, "_row", "left_anti").select(docs.columns)
+    members = stored(found.join(groups, "component_id").join(docs.select(row, "doc_id"), "row"), "near-copies")
+    kept = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "row"))["row"].alias("row"))
+    copies = members.select("row").join(kept, "row", "left_anti").distinct()
+    return docs.select(F.struct("*").alias("document"), row).join(copies, "row", "left_anti").select("document.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
