@@ -23,12 +23,14 @@ STATUS_SHEET = "estatus"
 STATUS_FIELDS = ("rp_ispregnant", "rp_isvocal_decl", "rp_duedate", "rp_auxBB")
 DEFAULT_STAMP = "15/03/2026"
 DEFAULT_GROUP = "PREGNANT"
+#: Contact fields that call for joining and leaving that group.
+ADDED_FLAG, REMOVED_FLAG = "rp_ispregnant", "rp_ispuerperium"
 DEFAULT_FLOW = "incentivesCollect5"
 FLOW_START_GROUP = "T2"
 
 
 def memberships(spark: SparkSession, root: str) -> DataFrame:
-    return C.group_memberships(current_contacts(spark, root))
+    return C.group_memberships(current_contacts(spark, root, ["groups"]))
 
 
 def batch_contacts(spark: SparkSession, root: str) -> DataFrame:
@@ -54,27 +56,30 @@ def field_updates(spark: SparkSession, root: str, stamp: str | None = DEFAULT_ST
 
 
 def apply_field_updates(spark: SparkSession, root: str) -> DataFrame:
-    return X.apply_field_updates(status_requests(spark, root), current_contacts(spark, root))
+    return X.apply_field_updates(status_requests(spark, root), current_contacts(spark, root, ["urns", "fields"]))
 
 
 def _flagged(spark: SparkSession, root: str, field: str) -> DataFrame:
-    contacts = current_contacts(spark, root)
-    return contacts.where(F.try_element_at("fields", F.lit(field)) == F.lit("1")).select("uuid")
+    flag = F.try_element_at("fields", F.lit(field)).alias("flag")
+    return current_contacts(spark, root, [flag]).where(F.col("flag") == F.lit("1")).select("uuid")
 
 
 def group_additions(spark: SparkSession, root: str, group: str = DEFAULT_GROUP) -> DataFrame:
     """Add contacts flagged pregnant to ``group``, in batches of at most 100."""
-    return X.group_requests(_flagged(spark, root, "rp_ispregnant"), group, "add")
+    return X.group_requests(_flagged(spark, root, ADDED_FLAG), group, "add")
 
 
 def group_removals(spark: SparkSession, root: str, group: str = DEFAULT_GROUP) -> DataFrame:
     """Remove contacts flagged in puerperium from ``group``, in batches of at most 100."""
-    return X.group_requests(_flagged(spark, root, "rp_ispuerperium"), group, "remove")
+    return X.group_requests(_flagged(spark, root, REMOVED_FLAG), group, "remove")
 
 
 def apply_group_actions(spark: SparkSession, root: str, group: str = DEFAULT_GROUP) -> DataFrame:
+    """Members of ``group`` after the additions and then the removals, each applied without cutting batches first."""
     start = memberships(spark, root).where(F.col("group_name") == F.lit(group)).select("uuid").distinct()
-    return X.apply_group_actions(start, [group_additions(spark, root, group), group_removals(spark, root, group)])
+    return X.apply_group_actions(start, [
+        _flagged(spark, root, field).select(F.array("uuid").alias("contacts"), F.lit(action).alias("action"))
+        for field, action in ((ADDED_FLAG, "add"), (REMOVED_FLAG, "remove"))])
 
 
 def resolve_flow_uuid(spark: SparkSession, root: str, name: str) -> str | None:

@@ -54,11 +54,9 @@ FIELD_ORDER = (
 
 
 def field_keys(spark: SparkSession, root: str) -> list[str]:
-    """Keys of the contact-field catalogue (a small table), in the export's column order."""
-    keys = {r.key for r in read_table(spark, root, "contact_fields").select("key").distinct().collect()
-            if r.key is not None}
-    rank = {k: i for i, k in enumerate(FIELD_ORDER)}
-    return sorted(keys, key=lambda k: (rank.get(k, len(rank)), k))
+    """The programme's field keys in the export's order, then those that the contact-field catalogue (a small table) adds."""
+    keys = {r.key for r in read_table(spark, root, "contact_fields").select("key").distinct().collect() if r.key is not None}
+    return [*FIELD_ORDER, *sorted(keys - set(FIELD_ORDER))]
 
 
 def contacts_frame(spark: SparkSession, root: str, after: str | None = None, before: str | None = None) -> DataFrame:

@@ -212,21 +212,16 @@ def close_worklist(spark: SparkSession, root: str) -> DataFrame:
 
 def load_summary(spark: SparkSession, root: str) -> DataFrame:
     """True counts: rows and distinct first-column values per table, group members, requests."""
+    row = lambda metric, subject, value: F.struct(F.lit(metric).alias("metric"), subject.alias("subject"), value.alias("value"))
     parts = []
     for name in TABLES:
-        df = read_table(spark, root, name)
-        first = df.columns[0]
-        parts.append(df.agg(F.count(F.lit(1)).alias("value")).select(
-            F.lit("rows").alias("metric"), F.lit(name).alias("subject"), "value"))
-        parts.append(df.agg(F.count_distinct(first).alias("value")).select(
-            F.lit("distinct_keys").alias("metric"), F.lit(name).alias("subject"), "value"))
-    members = group_memberships(current_contacts(spark, root)).groupBy("group_name").agg(
+        table = read_table(spark, root, name)
+        counts = table.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(table.columns[0]).alias("keys"))
+        parts.append(counts.select(F.inline(F.array(
+            row("rows", F.lit(name), F.col("rows")), row("distinct_keys", F.lit(name), F.col("keys"))))))
+    members = group_memberships(current_contacts(spark, root, ["groups"])).groupBy("group_name").agg(
         F.count_distinct("uuid").alias("value"))
-    parts.append(members.select(F.lit("group_members").alias("metric"), F.col("group_name").alias("subject"),
-                                "value"))
+    parts.append(members.select(F.lit("group_members").alias("metric"), F.col("group_name").alias("subject"), "value"))
     parts.append(status_requests(spark, root).agg(F.count(F.lit(1)).alias("value")).select(
         F.lit("update_requests").alias("metric"), F.lit("estatus").alias("subject"), "value"))
-    out = parts[0]
-    for more in parts[1:]:
-        out = out.unionByName(more)
-    return out
+    return functools.reduce(DataFrame.unionByName, parts)

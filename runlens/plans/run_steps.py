@@ -7,7 +7,7 @@ tables, and returns a DataFrame. Jobs that publish a file also write it, under
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.operators import runs as R
@@ -18,8 +18,8 @@ from runlens.sources.schemas import run_steps_schema
 from runlens.sources.tables import read_table
 
 
-def _latest(spark: SparkSession, root: str) -> DataFrame:
-    return R.latest_runs(read_table(spark, root, "flow_runs"))
+def _latest(spark: SparkSession, root: str, *columns: str | Column) -> DataFrame:
+    return R.latest_runs(read_table(spark, root, "flow_runs"), columns)
 
 
 def _defs(spark: SparkSession, root: str) -> DataFrame:
@@ -45,20 +45,26 @@ def export_runs(spark: SparkSession, root: str, out: str | None = None, language
     return read_csv(spark, out, run_steps_schema())
 
 
-def _groups(spark: SparkSession, root: str) -> DataFrame:
-    return R.node_groups(_latest(spark, root))
+def _groups(spark: SparkSession, root: str, path: str | Column = "path", values: str | Column = "values") -> DataFrame:
+    """Nodes of the current runs, of whose header only the flow is known."""
+    return R.node_groups(_latest(spark, root, "flow", path, values), F.struct(F.col("flow.uuid").alias("flow_uuid")))
+
+
+def _answers(spark: SparkSession, root: str) -> DataFrame:
+    return R.answers(_groups(spark, root, path=F.slice("path", 1, 0).alias("path")))
 
 
 def run_visits(spark: SparkSession, root: str) -> DataFrame:
-    return R.visits(_latest(spark, root))
+    return R.visits(_latest(spark, root, "path"))
 
 
 def run_answers(spark: SparkSession, root: str) -> DataFrame:
-    return R.answers(_groups(spark, root))
+    return _answers(spark, root)
 
 
 def first_visits(spark: SparkSession, root: str) -> DataFrame:
-    return R.first_visits(_groups(spark, root))
+    no_answers = F.map_filter("values", lambda label, answer: F.lit(False)).alias("values")
+    return R.first_visits(_groups(spark, root, values=no_answers))
 
 
 def count_mistakes(spark: SparkSession, root: str) -> DataFrame:
@@ -101,5 +107,5 @@ def run_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_answers(spark: SparkSession, root: str) -> DataFrame:
-    return R.answers(_groups(spark, root)).select(
+    return _answers(spark, root).select(
         "id", "node", F.coalesce(F.col("value"), F.lit("")).alias("value"))

@@ -66,11 +66,11 @@ def blank_bad_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scrub_text(spark: SparkSession, root: str) -> DataFrame:
-    return current_messages(spark, root).select("id", T.scrub_text("text").alias("text"))
+    return current_messages(spark, root, ["text"]).select("id", T.scrub_text("text").alias("text"))
 
 
 def to_printable_ascii(spark: SparkSession, root: str) -> DataFrame:
-    return current_messages(spark, root).select("id", T.to_printable_ascii("text").alias("text"))
+    return current_messages(spark, root, ["text"]).select("id", T.to_printable_ascii("text").alias("text"))
 
 
 REPORT_TEXT_COLUMNS = ("observaciones", "nombre_clinica", "connect_pbs_nres_action")
@@ -148,7 +148,7 @@ def resolve_contact_ids(spark: SparkSession, root: str) -> DataFrame:
     phone = F.when(F.col("sheet") == F.lit(RESCUE_SHEET), P.normalize_phone("phone", P.PLUS)).otherwise(
         P.normalize_phone("phone", P.PLUS_52))
     rows = roster.select("row_no", phone.alias("phone"))
-    return C.resolve_by_phone(rows, current_contacts(spark, root)).select("row_no", "phone", "uuid")
+    return C.resolve_by_phone(rows, current_contacts(spark, root, ["phone"])).select("row_no", "phone", "uuid")
 
 
 def head_tail(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
