@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runlens.llm.arrow import tidy
 from runlens.llm.components import components
 from runlens.llm.stored import stored
 from runlens.llm.words import mixed, word_blocks
@@ -81,7 +82,7 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
                 pa.array([*map(class_of, sets), *tokens[often].view(np.int64).tolist()], pa.int64())],
                 ["frequent", "doc_id", "n", "class"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "frequent boolean, doc_id long, n long, class long")
+    return docs.select("doc_id", "text").mapInArrow(tidy(run), "frequent boolean, doc_id long, n long, class long")
 
 
 PACKED = "bucket int, classes binary, sizes binary, lengths binary, tokens binary, counts binary"
@@ -203,9 +204,9 @@ def linkable(docs: DataFrame, described: DataFrame, words: int, percent: int) ->
         return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                     ["class", "size", "tokens", "alone", "bits", "typical", "first", "others"])
 
-    counted = docs.select("text").mapInArrow(spread, PACKED).groupBy("bucket").applyInArrow(count, PACKED)
+    counted = docs.select("text").mapInArrow(tidy(spread), PACKED).groupBy("bucket").applyInArrow(tidy(count), PACKED)
     return stored(counted.groupBy("bucket").applyInArrow(
-        gather, "class long, size int, tokens binary, alone int, bits array<long>, typical double, first array<long>, "
+        tidy(gather), "class long, size int, tokens binary, alone int, bits array<long>, typical double, first array<long>, "
                 "others binary"), "shingle-classes")
 
 
@@ -227,7 +228,7 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 found = [similar(x, y) for x, y in zip(part.column("set_a").to_pylist(), part.column("set_b").to_pylist())]
                 yield part.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
 
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long")
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(tidy(run), "a long, b long")
 
 
 def _may_be_similar(x: str, y: str, percent: int) -> Column:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from runlens.llm.arrow import int_lists, texts_of
+from runlens.llm.arrow import int_lists, portions, texts_of, tidy
 from runlens.llm.encoding import encoder
 
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -83,7 +83,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, cla
             arrays = [pa.array(c, pa.int64()) for c in columns[:7]] + [int_lists(list(c)) for c in columns[7:]]
             return pa.RecordBatch.from_arrays(arrays, COLUMNS + ["ids"] * with_ids)
 
-        for batch in batches:
+        for batch in portions(batches):
             done = []
             for doc, ids in zip(batch.column("doc_id").to_pylist(), tokens.encode(texts_of(batch.column("text")))):
                 ids += end
@@ -98,4 +98,4 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, cla
             yield rows(done)
         yield rows(first_fit([p for same in unfinished.values() for p in same], capacity))
 
-    return docs.select("doc_id", "text").mapInArrow(run, SCHEMA + ", ids array<int>" * with_ids)
+    return docs.select("doc_id", "text").mapInArrow(tidy(run), SCHEMA + ", ids array<int>" * with_ids)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from runlens.llm.arrow import tidy
 from runlens.llm.words import SPACE, mixed, word_blocks
 
 #: Good examples, and as many unlabelled documents, that the classifier is fitted on at most.
@@ -154,7 +155,7 @@ def train(docs: DataFrame, good_ids: DataFrame, unlabelled_ids: DataFrame, sampl
 
     # Both samples have at most ``sample`` rows, so they are broadcast and their features fit the driver.
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("good", "text")
-    rows = texts.mapInArrow(describe, "good boolean, x array<double>").toArrow()
+    rows = texts.mapInArrow(tidy(describe), "good boolean, x array<double>").toArrow()
     x = np.array(rows["x"].to_pylist(), float).reshape(-1, FEATURES)
     is_good = np.array(rows["good"].to_pylist(), bool)
     order = np.lexsort(x.T)  # the order in which tasks end doesn't matter
@@ -173,7 +174,7 @@ def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, "score"])
 
     kept = docs.drop("score")
-    return kept.mapInArrow(run, StructType([*kept.schema.fields, StructField("score", DoubleType())]))
+    return kept.mapInArrow(tidy(run), StructType([*kept.schema.fields, StructField("score", DoubleType())]))
 
 
 def keep_good(docs: DataFrame, classifier: Classifier, least: float) -> DataFrame:
@@ -182,4 +183,4 @@ def keep_good(docs: DataFrame, classifier: Classifier, least: float) -> DataFram
         for batch in batches:
             yield batch.filter(pa.array(classifier.score(features(batch.column("text"))) >= least))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(tidy(run), docs.schema)
