@@ -49,7 +49,7 @@ def test_longest_url_rule_wins(spark, root):
     assert got[3] == ("example.com", "/de/", "example.com/de/", "block")
     assert got[4] == ("org", "/fr/", "org/fr/", "allow")
     assert [got[i][2] for i in (5, 6, 7)] == [None] * 3
-    assert got[8] == ("x.net", "", "net/", "block")
+    assert got[8][:3] == ("x.net", "", None)  # an empty path doesn't begin with the rule's
     assert got[9][:3] == got[10][:3] == ("", "", None)
 
 
