@@ -35,7 +35,8 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
         F.first("kept").alias("kept"), F.count("*").alias("times")).where("times > 1 or not kept"), "text-copies")
     repeated = stored(copies.where("kept").select(key), "repeated-rows")
     once = rows.join(repeated, key, "left_semi").dropDuplicates(key)
-    return rows.join(copies, key, "left_anti").unionByName(once).select("document.*")
+    # The list of copies grows with the documents, so it is never broadcast.
+    return rows.join(copies.hint("merge"), key, "left_anti").unionByName(once).select("document.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
