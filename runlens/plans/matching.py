@@ -72,12 +72,16 @@ def _keys(name: str, moved: bool) -> Column:
 
 def similar_names(left: DataFrame, right: DataFrame) -> DataFrame:
     """Pairs of a name of ``left`` and one of ``right`` (``name`` each) that fit, as ``name`` and ``other``."""
-    asked = left.select("name").where("name IS NOT NULL").distinct().select("name", F.explode(_keys("name", True)).alias("key"))
-    known = right.select(F.col("name").alias("other")).where("other IS NOT NULL").distinct().select(
+    # A name has up to some hundred keys, which size estimates don't count. So names are spread over all
+    # partitions before, and the join is told not to broadcast their keys, which would fill the driver.
+    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = left.select("name").where("name IS NOT NULL").repartition(parts, "name").distinct().select(
+        "name", F.explode(_keys("name", True)).alias("key"))
+    known = right.select(F.col("name").alias("other")).where("other IS NOT NULL").repartition(parts, "other").distinct().select(
         "other", F.explode(_keys("other", False)).alias("key"))
     edits = F.levenshtein("name", "other", EDITS)
     fits = (edits >= 0) & (edits * PER_EDIT <= F.greatest(F.length("name"), F.length("other")))
-    return asked.join(known, "key").where(fits).select("name", "other").distinct()
+    return asked.join(known.hint("merge"), "key").where(fits).select("name", "other").distinct()
 
 
 def suggest_contacts(rows: DataFrame, contacts: DataFrame) -> DataFrame:

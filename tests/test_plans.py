@@ -24,3 +24,11 @@ def test_each_table_is_scanned_once_for_the_summary(spark, sf0001):
     plan = load_summary(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     # Three tables are read for the requests and the group members, too.
     assert plan.count("Relation [") <= 11 + 2
+
+
+def test_keys_of_names_are_never_broadcast(spark):
+    from runlens.plans.matching import similar_names
+
+    names = spark.createDataFrame([("maria lopez",), ("mario lopez",)], "name string")
+    plan = similar_names(names, names)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [key" in plan and "Broadcast" not in plan
