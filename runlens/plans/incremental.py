@@ -179,6 +179,12 @@ def _exported_slices(spark: SparkSession, store: str) -> DataFrame:
     return jobs.groupBy("slice_no").agg(F.max(F.struct("job", "runs", "versions")).alias("last")).select("slice_no", "last.*")
 
 
+def _slice_steps(latest: DataFrame, defs: DataFrame, first: int, last: int) -> DataFrame:
+    """Steps of the latest runs in some slices; runs are dealt out by id while they are nested, as their steps take several times the room."""
+    runs = latest.where(F.col("slice_no").between(first, last)).drop("slice_no").repartition("id")
+    return run_steps(runs, defs, already_latest=True)
+
+
 def catch_up(spark: SparkSession, root: str, store: str, base: str = SLICE_BASE, now: str = SLICE_NOW,
              slices_per_job: int = 64, max_jobs: int | None = None) -> int:
     """Export the slices that aren't exported yet as they now are, in increasing order; return the last done.
@@ -211,8 +217,7 @@ def catch_up(spark: SparkSession, root: str, store: str, base: str = SLICE_BASE,
     latest, defs = spark.read.parquet(staged), read_table(spark, root, "flow_defs")
     for start in list(range(0, len(todo), slices_per_job))[:max_jobs]:
         chunk = todo[start:start + slices_per_job]
-        runs = latest.where(F.col("slice_no").between(chunk[0][0], chunk[-1][0]))
-        steps = run_steps(runs.drop("slice_no"), defs, already_latest=True)
+        steps = _slice_steps(latest, defs, chunk[0][0], chunk[-1][0])
         tagged = steps.withColumn("slice_no", slice_number(F.col("modified_on"), base, now))
         (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("slice_no").parquet(f"{store}/steps"))

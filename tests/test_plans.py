@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from runlens.plans import changes, run_steps, tables
+from runlens.sources.tables import read_table
 
 
 @pytest.mark.parametrize("job, column", [
@@ -32,3 +34,12 @@ def test_keys_of_names_are_never_broadcast(spark):
     names = spark.createDataFrame([("maria lopez",), ("mario lopez",)], "name string")
     plan = similar_names(names, names)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [key" in plan and "Broadcast" not in plan
+
+
+def test_runs_of_slices_are_dealt_out_once_before_they_become_steps(spark, sf0001):
+    from runlens.plans.incremental import _slice_steps
+
+    runs = read_table(spark, sf0001, "flow_runs").withColumn("slice_no", F.lit(1).cast("bigint"))
+    steps = _slice_steps(runs, read_table(spark, sf0001, "flow_defs"), 1, 1)
+    plan = steps._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(id#", plan)) == 1
