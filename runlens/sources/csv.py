@@ -35,9 +35,13 @@ SHEET_ENCODING = "ISO-8859-1"
 
 
 def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8", mode: str = "overwrite",
-              quote_all: bool = False) -> str:
-    """Write ``df`` as CSV with a header, replacing what is at ``path``."""
-    (df.write.mode(mode).options(**_EXACT).option("encoding", encoding)
+              quote_all: bool = False, compression: str = "gzip") -> str:
+    """Write ``df`` as CSV with a header, replacing what is at ``path``.
+
+    Exports repeat each record's header in all its rows, so files are compressed
+    (``.csv.gz``) unless ``compression`` is ``none``.
+    """
+    (df.write.mode(mode).options(**_EXACT).option("encoding", encoding).option("compression", compression)
      .option("quoteAll", str(quote_all).lower()).csv(path))
     return path
 

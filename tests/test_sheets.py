@@ -45,3 +45,11 @@ def test_daily_report_writes_both_tables(spark, tmp_path):
     written = csv.read_csv(spark, f"{out}/field_report", schema("report_sheets"))
     assert {r.observaciones for r in written.collect()} == {"Si, 5"}
     assert [r.contact for r in reports.read_worklist(spark, f"{out}/worklist").where(F.col("row_no") == 2).collect()] == ["a"]
+
+
+def test_exports_are_compressed_unless_asked_otherwise(spark, tmp_path):
+    df = spark.createDataFrame([("a\nb", "")], "x string, y string")
+    for options, suffix in [({}, ".csv.gz"), ({"compression": "none"}, ".csv")]:
+        path = csv.write_csv(df, str(tmp_path / suffix), **options)
+        assert all(p.name.endswith(suffix) for p in (tmp_path / suffix).glob("part-*"))
+        assert csv.read_csv(spark, path, df.schema).collect() == df.collect()
