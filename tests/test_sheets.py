@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from runlens.plans import reports
+from runlens.plans import exports, reports
 from runlens.sources import csv
 from runlens.sources.schemas import columns, schema
 
@@ -53,3 +53,8 @@ def test_exports_are_compressed_unless_asked_otherwise(spark, tmp_path):
         path = csv.write_csv(df, str(tmp_path / suffix), **options)
         assert all(p.name.endswith(suffix) for p in (tmp_path / suffix).glob("part-*"))
         assert csv.read_csv(spark, path, df.schema).collect() == df.collect()
+
+
+def test_every_refreshed_export_is_compressed(spark, sf0001, tmp_path):
+    rows = {r.table_name: r.rows for r in exports.refresh_all(spark, sf0001, str(tmp_path)).collect()}
+    assert all(list((tmp_path / name).glob("part-*.csv.gz")) and not list((tmp_path / name).glob("part-*.csv")) for name in rows)
