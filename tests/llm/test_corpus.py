@@ -218,6 +218,21 @@ def test_boilerplate_of_few_pages_on_a_large_site(spark):
     assert {r.page_id: r.text for r in page_text.extract_text(pages).collect()} == dict(enumerate(own))
 
 
+def test_suffixes_are_ordered():
+    rng = random.Random(5)
+    pages = [rng.choices("abc", k=k) for k in (60, 0, 5, 8, 200)]
+    words = [w for page in pages for w in page]
+    order, _ = page_text.suffix_array(words)
+    assert order.tolist() == sorted(range(len(words)), key=lambda i: words[i:i + page_text.RUN])
+    places, first, page = page_text.shared_starts(pages)
+    got = {tuple(words[i:i + page_text.RUN]): p.tolist() for i, p in zip(places, np.split(page, first[1:]))}
+    want = {}
+    for n, its in enumerate(pages):
+        for run in {tuple(its[i:i + page_text.RUN]) for i in range(len(its) - page_text.RUN + 1)}:
+            want.setdefault(run, []).append(n)
+    assert got == want and list(got) == sorted(want)
+
+
 def test_copies_of_a_page_keep_their_article(spark):
     menu = "<div>Home News Sport Weather Travel Food Health Money World</div>"
     own = [t for t in made_up(40, seed=6) if len(t.split()) > 30][:8]
